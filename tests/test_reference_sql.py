@@ -1,0 +1,34 @@
+"""Each job with a plain-SQL statement of its result equals DuckDB's answer, on clean and dirty tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from chronofeat.plans import features, labels
+from tests.frames import assert_matches_sql
+
+CASES = [
+    ("clean_transactions", features.clean_transactions, features.CLEAN_TRANSACTIONS_SQL),
+    ("time_extent", features.time_extent, features.TIME_EXTENT_SQL),
+    ("rolling_cutoffs", features.rolling_cutoffs, features.ROLLING_CUTOFFS_SQL),
+    ("assign_cutoffs", features.assign_cutoffs, features.ASSIGN_CUTOFFS_SQL),
+    ("customer_first_purchase", features.customer_first_purchase, features.CUSTOMER_FIRST_PURCHASE_SQL),
+    ("rfm_features", features.rfm_features, features.RFM_FEATURES_SQL),
+    ("behavior_features", features.behavior_features, features.BEHAVIOR_FEATURES_SQL),
+    ("feature_snapshot", features.feature_snapshot, features.FEATURE_SNAPSHOT_SQL),
+    ("invoice_rollup", features.invoice_rollup, features.INVOICE_ROLLUP_SQL),
+    ("order_gaps", features.order_gaps, features.ORDER_GAPS_SQL),
+    ("daily_feature_backfill", features.daily_feature_backfill, features.DAILY_FEATURE_BACKFILL_SQL),
+    ("purchase_labels", labels.purchase_labels, labels.PURCHASE_LABELS_SQL),
+    ("training_spine", labels.training_spine, labels.TRAINING_SPINE_SQL),
+    ("cutoff_population", labels.cutoff_population, labels.CUTOFF_POPULATION_SQL),
+    ("temporal_split", labels.temporal_split, labels.TEMPORAL_SPLIT_SQL),
+    ("split_summary", labels.split_summary, labels.SPLIT_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
