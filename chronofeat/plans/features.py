@@ -203,3 +203,23 @@ def approx_unique_products(spark: SparkSession, data_dir: str, windows: Windows
     """HyperLogLog count of distinct products per customer with an order, at every grid cutoff."""
     wl = features.windowed_lines(cleaned_lines(spark, data_dir), windows)
     return features.approx_unique_products(wl)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """RFM features with scores of 1 to 5 relative to all customers at the same cutoff."""
+    from chronofeat.operators.scores import rfm_scores as score
+    return score(features.rfm_features(cleaned_lines(spark, data_dir), windows))
+
+
+RFM_SCORES_SQL = f"""
+WITH rfm AS ({RFM_FEATURES_SQL})
+SELECT customer_id, event_timestamp, recency_days, frequency, monetary,
+       (1 + floor(5 * (rank() OVER (PARTITION BY event_timestamp ORDER BY recency_days DESC) - 1)
+                  / count(*) OVER (PARTITION BY event_timestamp)))::INTEGER AS r_score,
+       (1 + floor(5 * (rank() OVER (PARTITION BY event_timestamp ORDER BY frequency) - 1)
+                  / count(*) OVER (PARTITION BY event_timestamp)))::INTEGER AS f_score,
+       (1 + floor(5 * (rank() OVER (PARTITION BY event_timestamp ORDER BY monetary) - 1)
+                  / count(*) OVER (PARTITION BY event_timestamp)))::INTEGER AS m_score,
+       r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_segment
+FROM rfm
+"""
