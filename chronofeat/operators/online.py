@@ -1,19 +1,21 @@
-"""Keyed latest-values table: the batch form of an online feature store.
+"""Keyed latest-values table: the batch and streaming form of an online feature store.
 
 A merge keeps, per key, the row with the greatest ``(event_timestamp,
 created_ts)``; a stored row is never replaced by an older one, and keys not
 in the update keep their row. Because the rule only compares rows, merging
-is associative and repeating a merge changes nothing.
+is associative: the table can be stored as a log of small versions and
+resolved on read, and repeating a merge changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronofeat.operators.asof import latest_rows
 
+SNAPSHOT_MARKER = "_SNAPSHOT"
+
 
 def merge_latest(stored: DataFrame | None, updates: DataFrame, key: str = "customer_id",
                  timestamp: str = "event_timestamp", tie_breaker: str = "created_ts") -> DataFrame:
@@ -25,21 +27,30 @@ def merge_latest(stored: DataFrame | None, updates: DataFrame, key: str = "custo
 class LatestValuesTable:
     """A latest-values table stored as numbered versions under ``path``.
 
-    Each merge writes a complete new version (``v=<n>``) from the previous
-    one and the updates; readers take the highest committed version. A
-    merge identified by ``version`` that already exists is skipped, so a
-    replayed batch is applied once.
+    A merge writes only the update's newest row per key as version ``v=<n>``
+    (so a micro-batch costs its own size, not the table's); ``current``
+    resolves the newest row per key over the versions since the last
+    compacted snapshot. ``compact`` writes the resolved table as a snapshot
+    version that later reads start from. A version that already exists is
+    skipped, so a replayed batch is applied once; a version without its
+    ``_SUCCESS`` file is invisible and is written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "customer_id"):
-        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "customer_id",
+                 timestamp: str = "event_timestamp", tie_breaker: str = "created_ts"):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.key, self.timestamp, self.tie_breaker = key, timestamp, tie_breaker
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/v={v:09d}"
+
     def versions(self) -> list[int]:
+        """Committed version numbers in ascending order."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -51,20 +62,43 @@ class LatestValuesTable:
                 found.append(int(name[2:]))
         return sorted(found)
 
-    def current(self) -> DataFrame:
+    def _is_snapshot(self, v: int) -> bool:
+        fs, jvm = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self._version_path(v), SNAPSHOT_MARKER))
+
+    def _live(self) -> list[int]:
         vs = self.versions()
-        if not vs:
+        start = 0
+        for i, v in enumerate(vs):
+            if self._is_snapshot(v):
+                start = i
+        return vs[start:]
+
+    def current(self) -> DataFrame:
+        """The table: newest row per key over the live versions."""
+        live = self._live()
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]:09d}")
+        rows = self.spark.read.schema(self.schema).parquet(*[self._version_path(v) for v in live])
+        return latest_rows(rows, [self.key], self.timestamp, self.tie_breaker).select(*self.schema.fieldNames())
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Merge ``updates`` into a new version and return its number."""
+        """Merge ``updates`` as a new version (default: the next number) and return its number."""
         vs = self.versions()
         target = version if version is not None else (vs[-1] + 1 if vs else 1)
         if target in vs:
             return target
-        base = [v for v in vs if v < target]
-        stored = (self.spark.read.schema(self.schema).parquet(f"{self.path}/v={base[-1]:09d}") if base else None)
-        merged = merge_latest(stored, updates.select(*self.schema.fieldNames()), self.key)
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={target:09d}")
+        newest = latest_rows(updates.select(*self.schema.fieldNames()), [self.key], self.timestamp, self.tie_breaker)
+        newest.write.mode("overwrite").parquet(self._version_path(target))
+        return target
+
+    def compact(self, version: int | None = None) -> int:
+        """Write the resolved table as a snapshot version; later reads start from it."""
+        vs = self.versions()
+        target = version if version is not None else ((vs[-1] + 1) if vs else 1)
+        if target in vs:
+            return target
+        self.current().write.mode("overwrite").parquet(self._version_path(target))
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(self._version_path(target), SNAPSHOT_MARKER)).close()
         return target

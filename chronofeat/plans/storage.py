@@ -114,32 +114,40 @@ def materialize_range(spark: SparkSession, data_dir: str, start: str = "2022-01-
     return out.where((F.to_date("event_timestamp") >= lo) & (F.to_date("event_timestamp") <= hi))
 
 
-def extend_snapshots(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS,
-                     max_cutoffs: int | None = None) -> int:
-    """Store grid cutoffs one at a time until all are stored; return how many were stored now.
+def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows = DEFAULT_WINDOWS,
+                  first_purchase: DataFrame | None = None) -> int:
+    """Store the feature rows of each given cutoff and record it in the commit log, one at a time.
 
-    A cutoff counts as stored once it is in the commit log. Its rows are
-    written with dynamic partition overwrite before the commit is recorded,
-    so a cutoff cut off half-way is rewritten on the next run, never
-    duplicated. ``max_cutoffs`` stops early, as an interrupted run would.
+    Rows are written with dynamic partition overwrite before the commit is
+    recorded, so a cutoff cut off half-way is rewritten on the next run,
+    never duplicated.
     """
     spark = cleaned.sparkSession
     paths = table_paths(root)
-    done = {r[0] for r in store.committed_cutoffs(spark, paths["commits"]).collect()}
-    todo = [r["cutoff"] for r in grid.rolling_cutoffs(cleaned, windows).orderBy("cutoff").collect()
-            if r["cutoff"] not in done]
-    first = features.customer_first_purchase(cleaned).checkpoint()
-    stored = 0
-    for cutoff in todo:
-        if max_cutoffs is not None and stored >= max_cutoffs:
-            break
+    first = first_purchase if first_purchase is not None else features.customer_first_purchase(cleaned).checkpoint()
+    for cutoff in cutoffs:
         c = ts_literal(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f"))
         wl = features.windowed_lines_at(cleaned, c, windows.window_days)
         write_feature_tables(features.rfm_from_windowed(wl, first), features.behavior_from_windowed(wl), root,
                              dynamic=True)
         store.record_commit(spark, paths["commits"], cutoff)
-        stored += 1
-    return stored
+    return len(cutoffs)
+
+
+def extend_snapshots(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS,
+                     max_cutoffs: int | None = None) -> int:
+    """Store grid cutoffs one at a time until all are stored; return how many were stored now.
+
+    A cutoff counts as stored once it is in the commit log. ``max_cutoffs``
+    stops early, as an interrupted run would.
+    """
+    spark = cleaned.sparkSession
+    done = {r[0] for r in store.committed_cutoffs(spark, table_paths(root)["commits"]).collect()}
+    todo = [r["cutoff"] for r in grid.rolling_cutoffs(cleaned, windows).orderBy("cutoff").collect()
+            if r["cutoff"] not in done]
+    if max_cutoffs is not None:
+        todo = todo[:max_cutoffs]
+    return store_cutoffs(cleaned, root, todo, windows) if todo else 0
 
 
 def read_committed_features(spark: SparkSession, root: str) -> DataFrame:
