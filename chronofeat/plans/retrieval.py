@@ -9,7 +9,7 @@ from chronofeat.config import ALL_FEATURES, DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import ts_literal
 from chronofeat.operators import asof, features, labels
 from chronofeat.operators.views import BEHAVIOR_VIEW, LOYALTY_VIEW, RFM_VIEW, VIEWS, FeatureView, resolve_feature_refs
-from chronofeat.plans.common import BASE_CTES, cleaned_lines
+from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
 from chronofeat.plans.features import BEHAVIOR_CTES
 from chronofeat.plans.labels import SPINE_CTES
 from chronofeat.sources.tables import read_named, table_path
@@ -235,3 +235,31 @@ def feature_matrix(spark: SparkSession, data_dir: str, windows: Windows = DEFAUL
 
 FEATURE_MATRIX_SQL = "SELECT customer_id, event_timestamp, purchased, " + ", ".join(
     f"coalesce({c}, 0) AS {c}" for c in ALL_FEATURES) + f" FROM ({TRAINING_SET_SQL})"
+
+
+def request_time_features(spark: SparkSession, data_dir: str, window_days: int = 90) -> DataFrame:
+    """RFM features computed exactly at each distinct (customer, request time) of the requests."""
+    from chronofeat.operators.request_time import rfm_at_requests
+    pairs = read_named(spark, data_dir, "entity_requests").where(
+        F.col("customer_id").isNotNull() & F.col("request_ts").isNotNull()
+    ).select("customer_id", "request_ts").distinct()
+    return rfm_at_requests(cleaned_lines(spark, data_dir), pairs, window_days)
+
+
+REQUEST_TIME_FEATURES_SQL = f"""
+WITH clean AS ({CLEAN_SQL}),
+pairs AS (SELECT DISTINCT customer_id, request_ts FROM entity_requests
+          WHERE customer_id IS NOT NULL AND request_ts IS NOT NULL),
+first_purchase AS (
+  SELECT customer_id, min(invoice_ts) AS first_ts FROM clean WHERE NOT is_cancellation GROUP BY 1),
+j AS (
+  SELECT p.customer_id, p.request_ts, c.invoice_ts, c.invoice_no, c.revenue
+  FROM pairs p JOIN clean c ON c.customer_id = p.customer_id
+   AND c.invoice_ts >= p.request_ts - INTERVAL 90 DAY AND c.invoice_ts < p.request_ts
+  WHERE NOT c.is_cancellation)
+SELECT j.customer_id, j.request_ts, date_sub('day', max(j.invoice_ts), j.request_ts) AS recency_days,
+       count(DISTINCT j.invoice_no) AS frequency, coalesce(sum(j.revenue), 0)::DOUBLE AS monetary,
+       date_sub('day', min(f.first_ts), j.request_ts) AS tenure_days
+FROM j JOIN first_purchase f USING (customer_id)
+GROUP BY j.customer_id, j.request_ts
+"""

@@ -24,3 +24,9 @@ CASES = [
 def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_time_features_equal_range_join(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(retrieval.request_time_features(spark, data_dir), data_dir, retrieval.REQUEST_TIME_FEATURES_SQL)
