@@ -29,6 +29,14 @@ def elapsed_micros(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` by plain arithmetic on epoch microseconds.
+
+    Cheaper per row than ``elapsed_micros``; equal to it under a UTC session.
+    """
+    return F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+
+
 def add_micros(ts: Column, micros) -> Column:
     """``ts`` moved by a number of microseconds (a column or an int)."""
     if not isinstance(micros, Column):

@@ -1,14 +1,19 @@
 """Recency/frequency/monetary and behavioural features per customer and cutoff.
 
-All functions take *windowed lines*: cleaned lines already restricted to a
-lookback window and stamped with the cutoff in ``event_timestamp`` (one copy
-per cutoff, see ``grid.assign_cutoffs``), so one cutoff and a full backfill
-run the same code. Groups are ``(customer_id, event_timestamp)``.
+All functions take *windowed lines* (``Windowed``): cleaned lines copied to
+every cutoff whose lookback holds them, keyed by an integer
+``cutoff_index``, together with the rule that turns that index into the
+cutoff's timestamp. Aggregations group by ``(customer_id, cutoff_index)``
+and stamp ``event_timestamp`` on their (much smaller) output, so one
+cutoff and a full backfill run the same code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
@@ -16,19 +21,34 @@ from chronofeat.functions.time import elapsed_days
 from chronofeat.operators.cleaning import purchases
 from chronofeat.operators.grid import GridAnchor, assign_cutoffs, grid_anchor, lines_at_cutoff
 
+GROUP = ["customer_id", "cutoff_index"]
 KEYS = ["customer_id", "event_timestamp"]
 LINE_COLUMNS = ["customer_id", "invoice_no", "stock_code", "invoice_ts", "quantity", "revenue", "is_cancellation"]
 
 
-def windowed_lines(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, anchor: GridAnchor | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Windowed:
+    """Lines keyed by ``cutoff_index`` and the rule stamping an index with its cutoff time."""
+
+    lines: DataFrame
+    stamp: Callable[[Column], Column]
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Replace ``cutoff_index`` by ``event_timestamp`` right after the key column."""
+        rest = [c for c in df.columns if c not in ("customer_id", "cutoff_index")]
+        return df.select("customer_id", self.stamp(F.col("cutoff_index")).alias("event_timestamp"), *rest)
+
+
+def windowed_lines(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, anchor: GridAnchor | None = None) -> Windowed:
     """Cleaned lines copied to every grid cutoff whose lookback ``[C - W, C)`` holds them."""
     anchor = anchor or grid_anchor(cleaned, windows)
-    return assign_cutoffs(cleaned.select(*LINE_COLUMNS), anchor).drop("cutoff_index")
+    return Windowed(assign_cutoffs(cleaned.select(*LINE_COLUMNS), anchor), anchor.cutoff)
 
 
-def windowed_lines_at(cleaned: DataFrame, cutoff, window_days: int) -> DataFrame:
-    """Cleaned lines of one cutoff's lookback, stamped with it."""
-    return lines_at_cutoff(cleaned.select(*LINE_COLUMNS), cutoff, window_days)
+def windowed_lines_at(cleaned: DataFrame, cutoff: Column, window_days: int) -> Windowed:
+    """Cleaned lines of one cutoff's lookback, as cutoff index 0."""
+    lines = lines_at_cutoff(cleaned.select(*LINE_COLUMNS), cutoff, window_days).withColumn("cutoff_index", F.lit(0))
+    return Windowed(lines, lambda k: cutoff)
 
 
 def customer_first_purchase(cleaned: DataFrame) -> DataFrame:
@@ -40,29 +60,30 @@ def customer_first_purchase(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_windowed(wl: DataFrame, first_purchase: DataFrame) -> DataFrame:
+def rfm_from_windowed(w: Windowed, first_purchase: DataFrame) -> DataFrame:
     """Recency, frequency, monetary value and tenure of every customer with a lookback purchase.
 
     ``first_purchase`` holds each customer's ``first_purchase_ts`` over all
     history; it is computed once rather than at every cutoff.
     """
-    agg = purchases(wl).groupBy(*KEYS).agg(
+    agg = purchases(w.lines).groupBy(*GROUP).agg(
         F.max("invoice_ts").alias("_last_ts"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
     )
+    c = w.stamp(F.col("cutoff_index"))
     return agg.join(first_purchase.select("customer_id", "first_purchase_ts"), "customer_id", "left").select(
-        "customer_id", "event_timestamp",
-        elapsed_days(F.col("_last_ts"), F.col("event_timestamp")).alias("recency_days"),
+        "customer_id", c.alias("event_timestamp"),
+        elapsed_days(F.col("_last_ts"), c).alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
         F.col("monetary").cast("double").alias("monetary"),
-        elapsed_days(F.col("first_purchase_ts"), F.col("event_timestamp")).alias("tenure_days"),
+        elapsed_days(F.col("first_purchase_ts"), c).alias("tenure_days"),
     )
 
 
-def invoice_totals(wl: DataFrame) -> DataFrame:
-    """One row per customer, cutoff and non-null invoice number in the window, cancellations included."""
-    return wl.where(F.col("invoice_no").isNotNull()).groupBy(*KEYS, "invoice_no").agg(
+def invoice_totals(w: Windowed) -> DataFrame:
+    """One row per customer, cutoff index and non-null invoice number, cancellations included."""
+    return w.lines.where(F.col("invoice_no").isNotNull()).groupBy(*GROUP, "invoice_no").agg(
         F.max("is_cancellation").alias("is_cancellation"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("order_revenue"),
         F.sum("quantity").alias("order_qty"),
@@ -71,11 +92,14 @@ def invoice_totals(wl: DataFrame) -> DataFrame:
     )
 
 
-def invoice_rollup(wl: DataFrame) -> DataFrame:
+def _orders(w: Windowed) -> DataFrame:
+    return purchases(invoice_totals(w)).select(
+        *GROUP, "invoice_no", "order_revenue", F.col("order_qty").cast("long").alias("order_qty"), "order_ts", "n_lines")
+
+
+def invoice_rollup(w: Windowed) -> DataFrame:
     """Orders in the window: revenue (nulls as 0), units, first time and line count per invoice."""
-    return purchases(invoice_totals(wl)).select(
-        *KEYS, "invoice_no", "order_revenue", F.col("order_qty").cast("long").alias("order_qty"), "order_ts", "n_lines",
-    )
+    return w.finish(_orders(w))
 
 
 def _bucketed_orders(orders: DataFrame):
@@ -88,15 +112,15 @@ def _bucketed_orders(orders: DataFrame):
     day of the lookback.
     """
     o = orders.withColumn("_day", F.to_date("order_ts"))
-    in_day = Window.partitionBy(*KEYS, "_day").orderBy("order_ts", "invoice_no")
+    in_day = Window.partitionBy(*GROUP, "_day").orderBy("order_ts", "invoice_no")
     o = o.withColumn("_prev_ts", F.lag("order_ts").over(in_day)).withColumn("_pos", F.row_number().over(in_day))
-    days = o.groupBy(*KEYS, "_day").agg(
+    days = o.groupBy(*GROUP, "_day").agg(
         F.sum(elapsed_days(F.col("_prev_ts"), F.col("order_ts"))).alias("_in_gap_sum"),
         F.min("order_ts").alias("_first_ts"),
         F.max("order_ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("_n"),
     )
-    across = Window.partitionBy(*KEYS).orderBy("_day")
+    across = Window.partitionBy(*GROUP).orderBy("_day")
     days = (
         days.withColumn("_prev_day_last", F.lag("_last_ts").over(across))
         .withColumn("_before", F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -104,52 +128,52 @@ def _bucketed_orders(orders: DataFrame):
     return o, days
 
 
-def order_gaps(orders: DataFrame) -> DataFrame:
+def order_gaps(w: Windowed) -> DataFrame:
     """Rank of every order within its customer and cutoff, and whole days since the previous one."""
-    o, days = _bucketed_orders(orders)
-    joined = o.join(days.select(*KEYS, "_day", "_prev_day_last", "_before"), [*KEYS, "_day"])
+    o, days = _bucketed_orders(_orders(w))
+    joined = o.join(days.select(*GROUP, "_day", "_prev_day_last", "_before"), [*GROUP, "_day"])
     prev = F.when(F.col("_pos") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev_ts"))
-    return joined.select(
-        *KEYS, "invoice_no", "order_ts",
+    return w.finish(joined.select(
+        *GROUP, "invoice_no", "order_ts",
         (F.col("_before") + F.col("_pos")).cast("long").alias("order_rank"),
         elapsed_days(prev, F.col("order_ts")).alias("gap_days"),
-    )
+    ))
 
 
 def cadence(orders: DataFrame) -> DataFrame:
-    """Mean whole-day gap between consecutive orders per customer and cutoff, 0.0 for one order."""
+    """Mean whole-day gap between consecutive orders per customer and cutoff index, 0.0 for one order."""
     _, days = _bucketed_orders(orders)
     cross = elapsed_days(F.col("_prev_day_last"), F.col("_first_ts"))
-    return days.groupBy(*KEYS).agg(
+    return days.groupBy(*GROUP).agg(
         (F.coalesce(F.sum("_in_gap_sum"), F.lit(0)) + F.coalesce(F.sum(cross), F.lit(0))).alias("_gap_sum"),
         F.sum("_n").alias("_n_orders"),
     ).select(
-        *KEYS,
+        *GROUP,
         F.when(F.col("_n_orders") > 1, F.col("_gap_sum") / (F.col("_n_orders") - 1)).otherwise(F.lit(0.0))
         .alias("avg_days_between_purchases"),
     )
 
 
-def behavior_from_windowed(wl: DataFrame) -> DataFrame:
+def behavior_from_windowed(w: Windowed) -> DataFrame:
     """Order value, basket size, product breadth, return rate and cadence of customers with an order."""
-    invoices = invoice_totals(wl)
+    invoices = invoice_totals(w)
     not_cancel = ~F.col("is_cancellation")
-    stats = invoices.groupBy(*KEYS).agg(
+    stats = invoices.groupBy(*GROUP).agg(
         F.count_if(not_cancel).alias("_n_orders"),
         F.avg(F.when(not_cancel, F.col("order_revenue"))).alias("avg_order_value"),
         F.avg(F.when(not_cancel, F.col("order_qty"))).alias("avg_basket_size"),
         F.avg(F.col("is_cancellation").cast("double")).alias("return_rate"),
     ).where(F.col("_n_orders") > 0)
-    products = purchases(wl).groupBy(*KEYS).agg(F.count_distinct("stock_code").alias("n_unique_products"))
+    products = purchases(w.lines).groupBy(*GROUP).agg(F.count_distinct("stock_code").alias("n_unique_products"))
     gaps = cadence(purchases(invoices))
-    return stats.join(products, KEYS, "left").join(gaps, KEYS, "left").select(
-        *KEYS,
+    return w.finish(stats.join(products, GROUP, "left").join(gaps, GROUP, "left").select(
+        *GROUP,
         F.col("avg_order_value").cast("double"),
         F.col("avg_basket_size").cast("double"),
         F.coalesce(F.col("n_unique_products"), F.lit(0)).cast("long").alias("n_unique_products"),
         F.col("return_rate").cast("double"),
         F.coalesce(F.col("avg_days_between_purchases"), F.lit(0.0)).alias("avg_days_between_purchases"),
-    )
+    ))
 
 
 def combine_features(rfm: DataFrame, behavior: DataFrame) -> DataFrame:
@@ -169,14 +193,14 @@ def behavior_features(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
 
 def all_features(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Both feature groups at every grid cutoff, one row per active customer and cutoff."""
-    wl = windowed_lines(cleaned, windows)
-    return combine_features(rfm_from_windowed(wl, customer_first_purchase(cleaned)), behavior_from_windowed(wl))
+    w = windowed_lines(cleaned, windows)
+    return combine_features(rfm_from_windowed(w, customer_first_purchase(cleaned)), behavior_from_windowed(w))
 
 
-def feature_snapshot(cleaned: DataFrame, cutoff, window_days: int = 90) -> DataFrame:
+def feature_snapshot(cleaned: DataFrame, cutoff: Column, window_days: int = 90) -> DataFrame:
     """Both feature groups of every active customer at one cutoff ``C`` (a timestamp column)."""
-    wl = windowed_lines_at(cleaned, cutoff, window_days)
-    return combine_features(rfm_from_windowed(wl, customer_first_purchase(cleaned)), behavior_from_windowed(wl))
+    w = windowed_lines_at(cleaned, cutoff, window_days)
+    return combine_features(rfm_from_windowed(w, customer_first_purchase(cleaned)), behavior_from_windowed(w))
 
 
 def rfm_features_dense(cleaned: DataFrame, windows: Windows) -> DataFrame:
@@ -189,31 +213,18 @@ def rfm_features_dense(cleaned: DataFrame, windows: Windows) -> DataFrame:
     """
     reduced = purchases(cleaned).groupBy("customer_id", "invoice_no", "invoice_ts").agg(
         F.sum("revenue").alias("revenue"),
-    )
+    ).withColumn("is_cancellation", F.lit(False))
     anchor = grid_anchor(cleaned, windows)
-    wl = assign_cutoffs(reduced, anchor).drop("cutoff_index")
-    agg = wl.groupBy(*KEYS).agg(
-        F.max("invoice_ts").alias("_last_ts"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
-    )
-    first = customer_first_purchase(cleaned).select("customer_id", "first_purchase_ts")
-    return agg.join(first, "customer_id", "left").select(
-        *KEYS,
-        elapsed_days(F.col("_last_ts"), F.col("event_timestamp")).alias("recency_days"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
-        elapsed_days(F.col("first_purchase_ts"), F.col("event_timestamp")).alias("tenure_days"),
-    )
+    return rfm_from_windowed(Windowed(assign_cutoffs(reduced, anchor), anchor.cutoff), customer_first_purchase(cleaned))
 
 
-def approx_unique_products(wl: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_products(w: Windowed, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog count of distinct products per customer and cutoff with an order in the window.
 
     One aggregation with sketches instead of the exact distinct count's
     extra shuffle of every (customer, cutoff, product) triple.
     """
-    return purchases(wl).groupBy(*KEYS).agg(
+    return w.finish(purchases(w.lines).groupBy(*GROUP).agg(
         F.approx_count_distinct("stock_code", rsd).alias("n_unique_products_approx"),
         F.count_if(F.col("invoice_no").isNotNull()).alias("_orders"),
-    ).where(F.col("_orders") > 0).select(*KEYS, F.col("n_unique_products_approx").cast("long"))
+    ).where(F.col("_orders") > 0).select(*GROUP, F.col("n_unique_products_approx").cast("long")))

@@ -2,8 +2,9 @@
 
 Cutoff ``k`` is ``t0 + W + k*S`` for ``k = 0 .. K`` where ``t0``/``t1`` are
 the first and last transaction and ``K = floor((t1 - t0 - W - H) / S)``.
-The anchor (``t0`` and ``K``) is a pair of scalar subqueries, so the grid is
-a constant of the plan: no join, no collect.
+The anchor (``t0`` and ``K``) comes from one single-row aggregation and
+enters the plans as literals, so the grid is a constant of the plan: no
+join between lines and cutoffs, and no data through the driver.
 
 Instead of a range join between lines and cutoffs (a nested loop in Spark),
 each line computes the contiguous range of cutoff indices whose window holds
@@ -19,13 +20,14 @@ whatever the number of cutoffs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import (
-    MICROS_PER_DAY, add_micros, elapsed_micros, floor_div, ts_literal,
+    MICROS_PER_DAY, add_micros, elapsed_micros, floor_div, micros_between, ts_literal,
 )
 
 LOOKBACK = "lookback"
@@ -42,8 +44,16 @@ class GridAnchor:
 
     def cutoff(self, k: Column) -> Column:
         """Timestamp of cutoff ``k``: ``t0 + W + k*S`` days, keeping ``t0``'s time of day."""
+        return add_micros(self.t0, self.cutoff_offset(k))
+
+    def cutoff_offset(self, k: Column) -> Column:
+        """Microseconds from ``t0`` to cutoff ``k``."""
         w = self.windows
-        return add_micros(self.t0, F.lit(w.window_days * MICROS_PER_DAY) + k.cast("long") * F.lit(w.step_days * MICROS_PER_DAY))
+        return F.lit(w.window_days * MICROS_PER_DAY) + k.cast("long") * F.lit(w.step_days * MICROS_PER_DAY)
+
+    def offset(self, ts: Column) -> Column:
+        """Microseconds from ``t0`` to ``ts``, computed once per line."""
+        return micros_between(self.t0, ts)
 
 
 def _k_max(t0: Column, t1: Column, windows: Windows) -> Column:
@@ -54,11 +64,23 @@ def _k_max(t0: Column, t1: Column, windows: Windows) -> Column:
 
 def grid_anchor(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ts_col: str = "invoice_ts",
                 origin: str | None = None) -> GridAnchor:
-    """Anchor of the grid over a log's time span; ``origin`` fixes ``t0`` instead."""
-    extent = cleaned.agg(F.min(ts_col).alias("t0"), F.max(ts_col).alias("t1"))
-    t1 = extent.select("t1").scalar()
-    t0 = ts_literal(origin) if origin is not None else extent.select("t0").scalar()
-    return GridAnchor(t0=t0, k_max=_k_max(t0, t1, windows), windows=windows)
+    """Anchor of the grid over a log's time span; ``origin`` fixes ``t0`` instead.
+
+    The span is one small aggregation (a single row of min and max, partially
+    aggregated per task) run right away; the anchor then enters every plan
+    as literals, which Catalyst folds into the per-line arithmetic.
+    """
+    row = cleaned.agg(F.min(ts_col).alias("t0"), F.max(ts_col).alias("t1")).first()
+    t0 = datetime.fromisoformat(origin) if origin is not None else row["t0"]
+    t1 = row["t1"]
+    k_max = -1
+    if t0 is not None and t1 is not None:
+        span = (t1 - t0) // timedelta(microseconds=1)
+        need = (windows.window_days + windows.horizon_days) * MICROS_PER_DAY
+        if span >= need:
+            k_max = (span - need) // (windows.step_days * MICROS_PER_DAY)
+    t0_col = ts_literal(t0.isoformat(sep=" ")) if t0 is not None else F.lit(None).cast("timestamp_ntz")
+    return GridAnchor(t0=t0_col, k_max=F.lit(k_max).cast("long"), windows=windows)
 
 
 def time_extent(cleaned: DataFrame) -> DataFrame:
@@ -101,14 +123,18 @@ def assign_cutoffs(lines: DataFrame, anchor: GridAnchor, ts_col: str = "invoice_
                    keep_role: bool = False) -> DataFrame:
     """Pair each line with every cutoff whose lookback (or horizon) holds it.
 
-    Adds ``cutoff_index``, ``event_timestamp`` (the cutoff) and, when
-    ``keep_role``, ``role``. ``lookback_days`` widens or narrows the lookback
-    without moving the grid (default: the grid's window ``W``).
+    Adds ``cutoff_index``, ``_u`` (microseconds from the grid origin to the
+    line), ``event_timestamp`` (the cutoff) and, when ``keep_role``,
+    ``role``. Aggregations should group by ``cutoff_index`` and stamp the
+    cutoff afterwards: the per-row ``event_timestamp`` is then pruned by the
+    optimizer. ``lookback_days`` widens or narrows the lookback without
+    moving the grid (default: the grid's window ``W``).
     """
     w = anchor.windows
     day = MICROS_PER_DAY
     lookback = (lookback_days or w.window_days) * day
-    u = elapsed_micros(anchor.t0, F.col(ts_col))
+    lines = lines.withColumn("_u", anchor.offset(F.col(ts_col)))
+    u = F.col("_u")
     ranges = {
         LOOKBACK: _index_range(floor_div(u - F.lit(w.window_days * day), w.step_days * day) + 1,
                                floor_div(u - F.lit(w.window_days * day) + F.lit(lookback), w.step_days * day),

@@ -24,10 +24,10 @@ def activity_flags(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ancho
     anchor = anchor or grid_anchor(cleaned, windows)
     lines = purchases(cleaned).select("customer_id", "invoice_ts")
     assigned = assign_cutoffs(lines, anchor, roles=(LOOKBACK, HORIZON), keep_role=True)
-    return assigned.groupBy(*KEYS).agg(
+    return assigned.groupBy("customer_id", "cutoff_index").agg(
         F.count_if(F.col("role") == LOOKBACK).alias("lookback_lines"),
         (F.count_if(F.col("role") == HORIZON) > 0).alias("bought"),
-    )
+    ).select("customer_id", anchor.cutoff(F.col("cutoff_index")).alias("event_timestamp"), "lookback_lines", "bought")
 
 
 def training_spine(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
@@ -79,11 +79,11 @@ def approx_cutoff_population(cleaned: DataFrame, windows: Windows = DEFAULT_WIND
     lines = purchases(cleaned).select("customer_id", "invoice_ts")
     assigned = assign_cutoffs(lines, anchor, roles=(LOOKBACK, HORIZON), keep_role=True)
     is_lb = F.col("role") == LOOKBACK
-    per_cutoff = assigned.groupBy("event_timestamp").agg(
+    per_cutoff = assigned.groupBy("cutoff_index").agg(
         F.approx_count_distinct(F.when(is_lb, F.col("customer_id")), rsd).alias("active_customers_approx"),
         F.approx_count_distinct(F.when(~is_lb, F.col("customer_id")), rsd).alias("horizon_buyers_approx"),
         F.count_if(is_lb).alias("lookback_purchase_lines"),
-    )
+    ).withColumn("event_timestamp", anchor.cutoff(F.col("cutoff_index")))
     grid = rolling_cutoffs(cleaned, windows)
     return grid.join(per_cutoff, grid["cutoff"] == per_cutoff["event_timestamp"], "left").select(
         "cutoff",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
-from chronofeat.functions.time import MICROS_PER_DAY, add_micros, fractional_days
+from chronofeat.functions.time import MICROS_PER_DAY
 from chronofeat.operators.cleaning import purchases
 from chronofeat.operators.grid import GridAnchor, assign_cutoffs, grid_anchor
 
@@ -23,8 +23,14 @@ SPANS = (7, 30, 90)
 EVENT_TYPES = ("view", "search", "add_to_basket", "remove_from_basket", "wishlist", "checkout", "review")
 
 
-def _in_window(ts: str, days: int) -> Column:
-    return F.col(ts) >= add_micros(F.col("event_timestamp"), -days * MICROS_PER_DAY)
+def _in_window(anchor: GridAnchor, offset: str, days: int) -> Column:
+    """``ts >= C - days`` as arithmetic on microsecond offsets from the grid origin."""
+    return F.col(offset) >= anchor.cutoff_offset(F.col("cutoff_index")) - F.lit(days * MICROS_PER_DAY)
+
+
+def _stamp(anchor: GridAnchor, df: DataFrame, key: str) -> DataFrame:
+    rest = [c for c in df.columns if c not in (key, "cutoff_index")]
+    return df.select(key, anchor.cutoff(F.col("cutoff_index")).alias("event_timestamp"), *rest)
 
 
 def rolling_aggregates(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, spans=SPANS) -> DataFrame:
@@ -34,13 +40,13 @@ def rolling_aggregates(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, s
     a = assign_cutoffs(lines, anchor, lookback_days=max(spans))
     aggs = []
     for w in spans:
-        inside = _in_window("invoice_ts", w)
+        inside = _in_window(anchor, "_u", w)
         aggs += [
             F.coalesce(F.sum(F.when(inside, F.col("revenue"))), F.lit(0.0)).alias(f"revenue_sum_{w}d"),
             F.avg(F.when(inside, F.col("revenue"))).alias(f"revenue_mean_{w}d"),
             F.count_if(inside).alias(f"line_count_{w}d"),
         ]
-    return a.groupBy("customer_id", "event_timestamp").agg(*aggs)
+    return _stamp(anchor, a.groupBy("customer_id", "cutoff_index").agg(*aggs), "customer_id")
 
 
 def product_rolling_aggregates(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, spans=SPANS) -> DataFrame:
@@ -49,16 +55,16 @@ def product_rolling_aggregates(cleaned: DataFrame, windows: Windows = DEFAULT_WI
     lines = purchases(cleaned).where(F.col("stock_code").isNotNull()).select(
         "stock_code", "customer_id", "invoice_ts", "quantity", "revenue")
     a = assign_cutoffs(lines, anchor, lookback_days=max(spans))
-    per_buyer = a.groupBy("stock_code", "event_timestamp", "customer_id").agg(
-        F.max("invoice_ts").alias("_last_ts"),
-        *[F.sum(F.when(_in_window("invoice_ts", w), F.col("quantity"))).alias(f"_u{w}") for w in spans],
-        *[F.sum(F.when(_in_window("invoice_ts", w), F.col("revenue"))).alias(f"_r{w}") for w in spans],
+    per_buyer = a.groupBy("stock_code", "cutoff_index", "customer_id").agg(
+        F.max("_u").alias("_last_u"),
+        *[F.sum(F.when(_in_window(anchor, "_u", w), F.col("quantity"))).alias(f"_q{w}") for w in spans],
+        *[F.sum(F.when(_in_window(anchor, "_u", w), F.col("revenue"))).alias(f"_r{w}") for w in spans],
     )
-    return per_buyer.groupBy("stock_code", "event_timestamp").agg(
-        *[F.coalesce(F.sum(f"_u{w}"), F.lit(0)).cast("long").alias(f"units_{w}d") for w in spans],
+    return _stamp(anchor, per_buyer.groupBy("stock_code", "cutoff_index").agg(
+        *[F.coalesce(F.sum(f"_q{w}"), F.lit(0)).cast("long").alias(f"units_{w}d") for w in spans],
         *[F.coalesce(F.sum(f"_r{w}"), F.lit(0.0)).alias(f"revenue_{w}d") for w in spans],
-        *[F.count_if(_in_window("_last_ts", w)).alias(f"buyers_{w}d") for w in spans],
-    )
+        *[F.count_if(_in_window(anchor, "_last_u", w)).alias(f"buyers_{w}d") for w in spans],
+    ), "stock_code")
 
 
 def delivered_once(events: DataFrame, id_col: str = "event_id", received_col: str = "received_ts") -> DataFrame:
@@ -77,27 +83,30 @@ def interaction_windows(events: DataFrame, anchor: GridAnchor, lookback_days: in
 def interaction_rolling_counts(events: DataFrame, cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS,
                                spans=SPANS) -> DataFrame:
     """Per customer and grid cutoff: events, distinct sessions and summed amount over each span."""
-    a = interaction_windows(events, grid_anchor(cleaned, windows), max(spans))
-    per_session = a.groupBy("customer_id", "event_timestamp", "session_id").agg(
-        F.max("event_ts").alias("_last_ts"),
-        *[F.count_if(_in_window("event_ts", w)).alias(f"_n{w}") for w in spans],
-        *[F.sum(F.when(_in_window("event_ts", w), F.col("amount"))).alias(f"_a{w}") for w in spans],
+    anchor = grid_anchor(cleaned, windows)
+    a = interaction_windows(events, anchor, max(spans))
+    per_session = a.groupBy("customer_id", "cutoff_index", "session_id").agg(
+        F.max("_u").alias("_last_u"),
+        *[F.count_if(_in_window(anchor, "_u", w)).alias(f"_n{w}") for w in spans],
+        *[F.sum(F.when(_in_window(anchor, "_u", w), F.col("amount"))).alias(f"_a{w}") for w in spans],
     )
-    return per_session.groupBy("customer_id", "event_timestamp").agg(
+    return _stamp(anchor, per_session.groupBy("customer_id", "cutoff_index").agg(
         *[F.sum(f"_n{w}").cast("long").alias(f"events_{w}d") for w in spans],
-        *[F.count_if(_in_window("_last_ts", w)).alias(f"sessions_{w}d") for w in spans],
+        *[F.count_if(_in_window(anchor, "_last_u", w)).alias(f"sessions_{w}d") for w in spans],
         *[F.coalesce(F.sum(f"_a{w}"), F.lit(0.0)).alias(f"amount_{w}d") for w in spans],
-    )
+    ), "customer_id")
 
 
 def decayed_activity(events: DataFrame, cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS,
                      window_days: int = 90, half_life_days: float = 14.0) -> DataFrame:
     """Per customer and grid cutoff: event counts by type and totals weighted by ``0.5 ** (age / half_life)``."""
-    a = interaction_windows(events, grid_anchor(cleaned, windows), window_days)
+    anchor = grid_anchor(cleaned, windows)
+    a = interaction_windows(events, anchor, window_days)
     kind = F.lower(F.trim(F.col("event_type")))
-    weight = F.pow(F.lit(0.5), fractional_days(F.col("event_ts"), F.col("event_timestamp")) / F.lit(half_life_days))
-    return a.groupBy("customer_id", "event_timestamp").agg(
+    age_days = (anchor.cutoff_offset(F.col("cutoff_index")) - F.col("_u")) / F.lit(float(MICROS_PER_DAY))
+    weight = F.pow(F.lit(0.5), age_days / F.lit(half_life_days))
+    return _stamp(anchor, a.groupBy("customer_id", "cutoff_index").agg(
         *[F.count_if(kind == t).alias(f"n_{t}") for t in EVENT_TYPES],
         F.sum(weight).alias("decayed_events"),
         F.coalesce(F.sum(F.col("amount") * weight), F.lit(0.0)).alias("decayed_amount"),
-    )
+    ), "customer_id")

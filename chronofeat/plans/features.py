@@ -169,8 +169,7 @@ FROM lookback WHERE invoice_no IS NOT NULL AND NOT is_cancellation GROUP BY 1, 2
 
 def order_gaps(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Rank of each order and whole days since the previous order in the same lookback."""
-    wl = features.windowed_lines(cleaned_lines(spark, data_dir), windows)
-    return features.order_gaps(features.invoice_rollup(wl))
+    return features.order_gaps(features.windowed_lines(cleaned_lines(spark, data_dir), windows))
 
 
 ORDER_GAPS_SQL = f"""

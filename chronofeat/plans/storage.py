@@ -92,7 +92,8 @@ def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows:
     reach = cleaned.where((F.col("invoice_ts") >= add_micros(lo, -windows.window_days * MICROS_PER_DAY))
                           & (F.col("invoice_ts") < hi))
     in_range = (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi)
-    wl = grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).drop("cutoff_index").where(in_range)
+    wl = features.Windowed(grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).where(in_range),
+                           anchor.cutoff)
     write_feature_tables(features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned)),
                          features.behavior_from_windowed(wl), root, dynamic=True)
 
