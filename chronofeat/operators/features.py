@@ -60,25 +60,115 @@ def customer_first_purchase(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_aggregates(w: Windowed) -> DataFrame:
+    """Per customer and cutoff index, every RFM and behaviour aggregate from one chain of shuffles.
+
+    1. Lines collapse to one row per invoice number (the null number is one
+       group of its own): cancellation flag, revenue, units, first and last
+       time.
+    2. Invoices are ordered within calendar-day buckets; each order finds the
+       previous order of its day, and each day keeps partial sums.
+    3. A window over the day rows (at most one per day of the lookback)
+       carries the previous day's last order into the day's first gap, and
+       the last aggregation adds everything up per customer and cutoff.
+
+    No step sorts a whole customer in one task, and the line-level data is
+    shuffled once.
+    """
+    inv = w.lines.groupBy(*GROUP, "invoice_no").agg(
+        F.max("is_cancellation").alias("_cancel"),
+        F.sum("revenue").alias("_rev"),
+        F.sum("quantity").alias("_qty"),
+        F.min("invoice_ts").alias("_first_ts"),
+        F.max("invoice_ts").alias("_last_ts"),
+    )
+    is_order = F.col("invoice_no").isNotNull() & ~F.col("_cancel")
+    inv = inv.withColumn("_order", is_order).withColumn("_day", F.to_date("_first_ts"))
+    in_day = (Window.partitionBy(*GROUP, "_day").orderBy("_first_ts", "invoice_no")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    inv = inv.withColumn("_prev", F.last(F.when(F.col("_order"), F.col("_first_ts")), ignorenulls=True).over(in_day))
+    order_ts = F.when(F.col("_order"), F.col("_first_ts"))
+    buy = ~F.col("_cancel")
+    days = inv.groupBy(*GROUP, "_day").agg(
+        F.sum(F.when(F.col("_order"), elapsed_days(F.col("_prev"), F.col("_first_ts")))).alias("_gap_in"),
+        F.min(order_ts).alias("_day_first_order"),
+        F.max(order_ts).alias("_day_last_order"),
+        F.count_if(F.col("_order")).alias("_orders"),
+        F.sum(F.when(F.col("_order"), F.coalesce(F.col("_rev"), F.lit(0.0)))).alias("_order_rev"),
+        F.sum(F.when(F.col("_order"), F.col("_qty"))).alias("_order_qty"),
+        F.count_if(F.col("invoice_no").isNotNull()).alias("_invoices"),
+        F.count_if(F.col("invoice_no").isNotNull() & F.col("_cancel")).alias("_cancelled"),
+        F.count_if(buy).alias("_buy_groups"),
+        F.max(F.when(buy, F.col("_last_ts"))).alias("_last_buy"),
+        F.sum(F.when(buy, F.col("_rev"))).alias("_buy_rev"),
+    )
+    across = Window.partitionBy(*GROUP).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prev_day_last", F.last("_day_last_order", ignorenulls=True).over(across))
+    cross = elapsed_days(F.col("_prev_day_last"), F.col("_day_first_order"))
+    return days.groupBy(*GROUP).agg(
+        F.sum("_buy_groups").alias("_buy_groups"),
+        F.max("_last_buy").alias("_last_ts"),
+        F.sum("_orders").alias("_n_orders"),
+        F.coalesce(F.sum("_buy_rev"), F.lit(0.0)).alias("monetary"),
+        F.sum("_order_rev").alias("_order_rev"),
+        F.sum("_order_qty").alias("_order_qty"),
+        F.sum("_invoices").alias("_invoices"),
+        F.sum("_cancelled").alias("_cancelled"),
+        (F.coalesce(F.sum("_gap_in"), F.lit(0)) + F.coalesce(F.sum(cross), F.lit(0))).alias("_gap_sum"),
+    )
+
+
+def _rfm_columns(c: Column) -> list[Column]:
+    return [
+        elapsed_days(F.col("_last_ts"), c).alias("recency_days"),
+        F.col("_n_orders").cast("long").alias("frequency"),
+        F.col("monetary").cast("double").alias("monetary"),
+        elapsed_days(F.col("first_purchase_ts"), c).alias("tenure_days"),
+    ]
+
+
+def _behavior_columns() -> list[Column]:
+    n = F.col("_n_orders")
+    has = n > 0
+    return [
+        F.when(has, F.col("_order_rev") / n).alias("avg_order_value"),
+        F.when(has, F.col("_order_qty") / n).cast("double").alias("avg_basket_size"),
+        F.when(has, F.coalesce(F.col("n_unique_products"), F.lit(0))).cast("long").alias("n_unique_products"),
+        F.when(has, F.col("_cancelled") / F.col("_invoices")).cast("double").alias("return_rate"),
+        F.when(has, F.when(n > 1, F.col("_gap_sum") / (n - 1)).otherwise(F.lit(0.0))).alias("avg_days_between_purchases"),
+    ]
+
+
+def _products(w: Windowed) -> DataFrame:
+    return purchases(w.lines).groupBy(*GROUP).agg(F.count_distinct("stock_code").alias("n_unique_products"))
+
+
+def snapshot_features(w: Windowed, first_purchase: DataFrame) -> DataFrame:
+    """Both feature groups per customer with a lookback purchase (behaviour null without orders)."""
+    agg = _snapshot_aggregates(w).where(F.col("_buy_groups") > 0)
+    joined = agg.join(_products(w), GROUP, "left").join(
+        first_purchase.select("customer_id", "first_purchase_ts"), "customer_id", "left")
+    c = w.stamp(F.col("cutoff_index"))
+    return joined.select("customer_id", c.alias("event_timestamp"), *_rfm_columns(c), *_behavior_columns())
+
+
 def rfm_from_windowed(w: Windowed, first_purchase: DataFrame) -> DataFrame:
     """Recency, frequency, monetary value and tenure of every customer with a lookback purchase.
 
     ``first_purchase`` holds each customer's ``first_purchase_ts`` over all
     history; it is computed once rather than at every cutoff.
     """
-    agg = purchases(w.lines).groupBy(*GROUP).agg(
-        F.max("invoice_ts").alias("_last_ts"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
-    )
+    agg = _snapshot_aggregates(w).where(F.col("_buy_groups") > 0)
     c = w.stamp(F.col("cutoff_index"))
     return agg.join(first_purchase.select("customer_id", "first_purchase_ts"), "customer_id", "left").select(
-        "customer_id", c.alias("event_timestamp"),
-        elapsed_days(F.col("_last_ts"), c).alias("recency_days"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
-        elapsed_days(F.col("first_purchase_ts"), c).alias("tenure_days"),
-    )
+        "customer_id", c.alias("event_timestamp"), *_rfm_columns(c))
+
+
+def behavior_from_windowed(w: Windowed) -> DataFrame:
+    """Order value, basket size, product breadth, return rate and cadence of customers with an order."""
+    agg = _snapshot_aggregates(w).where(F.col("_n_orders") > 0)
+    c = w.stamp(F.col("cutoff_index"))
+    return agg.join(_products(w), GROUP, "left").select("customer_id", c.alias("event_timestamp"), *_behavior_columns())
 
 
 def invoice_totals(w: Windowed) -> DataFrame:
@@ -140,42 +230,6 @@ def order_gaps(w: Windowed) -> DataFrame:
     ))
 
 
-def cadence(orders: DataFrame) -> DataFrame:
-    """Mean whole-day gap between consecutive orders per customer and cutoff index, 0.0 for one order."""
-    _, days = _bucketed_orders(orders)
-    cross = elapsed_days(F.col("_prev_day_last"), F.col("_first_ts"))
-    return days.groupBy(*GROUP).agg(
-        (F.coalesce(F.sum("_in_gap_sum"), F.lit(0)) + F.coalesce(F.sum(cross), F.lit(0))).alias("_gap_sum"),
-        F.sum("_n").alias("_n_orders"),
-    ).select(
-        *GROUP,
-        F.when(F.col("_n_orders") > 1, F.col("_gap_sum") / (F.col("_n_orders") - 1)).otherwise(F.lit(0.0))
-        .alias("avg_days_between_purchases"),
-    )
-
-
-def behavior_from_windowed(w: Windowed) -> DataFrame:
-    """Order value, basket size, product breadth, return rate and cadence of customers with an order."""
-    invoices = invoice_totals(w)
-    not_cancel = ~F.col("is_cancellation")
-    stats = invoices.groupBy(*GROUP).agg(
-        F.count_if(not_cancel).alias("_n_orders"),
-        F.avg(F.when(not_cancel, F.col("order_revenue"))).alias("avg_order_value"),
-        F.avg(F.when(not_cancel, F.col("order_qty"))).alias("avg_basket_size"),
-        F.avg(F.col("is_cancellation").cast("double")).alias("return_rate"),
-    ).where(F.col("_n_orders") > 0)
-    products = purchases(w.lines).groupBy(*GROUP).agg(F.count_distinct("stock_code").alias("n_unique_products"))
-    gaps = cadence(purchases(invoices))
-    return w.finish(stats.join(products, GROUP, "left").join(gaps, GROUP, "left").select(
-        *GROUP,
-        F.col("avg_order_value").cast("double"),
-        F.col("avg_basket_size").cast("double"),
-        F.coalesce(F.col("n_unique_products"), F.lit(0)).cast("long").alias("n_unique_products"),
-        F.col("return_rate").cast("double"),
-        F.coalesce(F.col("avg_days_between_purchases"), F.lit(0.0)).alias("avg_days_between_purchases"),
-    ))
-
-
 def combine_features(rfm: DataFrame, behavior: DataFrame) -> DataFrame:
     """RFM rows with the behaviour columns of the same customer and cutoff (null without orders)."""
     return rfm.join(behavior, KEYS, "left")
@@ -193,14 +247,12 @@ def behavior_features(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
 
 def all_features(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Both feature groups at every grid cutoff, one row per active customer and cutoff."""
-    w = windowed_lines(cleaned, windows)
-    return combine_features(rfm_from_windowed(w, customer_first_purchase(cleaned)), behavior_from_windowed(w))
+    return snapshot_features(windowed_lines(cleaned, windows), customer_first_purchase(cleaned))
 
 
 def feature_snapshot(cleaned: DataFrame, cutoff: Column, window_days: int = 90) -> DataFrame:
     """Both feature groups of every active customer at one cutoff ``C`` (a timestamp column)."""
-    w = windowed_lines_at(cleaned, cutoff, window_days)
-    return combine_features(rfm_from_windowed(w, customer_first_purchase(cleaned)), behavior_from_windowed(w))
+    return snapshot_features(windowed_lines_at(cleaned, cutoff, window_days), customer_first_purchase(cleaned))
 
 
 def rfm_features_dense(cleaned: DataFrame, windows: Windows) -> DataFrame:
@@ -213,6 +265,7 @@ def rfm_features_dense(cleaned: DataFrame, windows: Windows) -> DataFrame:
     """
     reduced = purchases(cleaned).groupBy("customer_id", "invoice_no", "invoice_ts").agg(
         F.sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
     ).withColumn("is_cancellation", F.lit(False))
     anchor = grid_anchor(cleaned, windows)
     return rfm_from_windowed(Windowed(assign_cutoffs(reduced, anchor), anchor.cutoff), customer_first_purchase(cleaned))
