@@ -158,7 +158,11 @@ def rfm_from_windowed(w: Windowed, first_purchase: DataFrame) -> DataFrame:
     ``first_purchase`` holds each customer's ``first_purchase_ts`` over all
     history; it is computed once rather than at every cutoff.
     """
-    agg = _snapshot_aggregates(w).where(F.col("_buy_groups") > 0)
+    agg = purchases(w.lines).groupBy(*GROUP).agg(
+        F.max("invoice_ts").alias("_last_ts"),
+        F.count_distinct("invoice_no").alias("_n_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"),
+    )
     c = w.stamp(F.col("cutoff_index"))
     return agg.join(first_purchase.select("customer_id", "first_purchase_ts"), "customer_id", "left").select(
         "customer_id", c.alias("event_timestamp"), *_rfm_columns(c))
