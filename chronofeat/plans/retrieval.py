@@ -263,3 +263,23 @@ SELECT j.customer_id, j.request_ts, date_sub('day', max(j.invoice_ts), j.request
 FROM j JOIN first_purchase f USING (customer_id)
 GROUP BY j.customer_id, j.request_ts
 """
+
+
+def feature_profile(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Per cutoff and feature of the training set: rows, nulls, mean, spread, range and median."""
+    from chronofeat.operators.profile import feature_profile as profile
+    return profile(training_set(spark, data_dir, windows), ALL_FEATURES)
+
+
+FEATURE_PROFILE_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+long AS (UNPIVOT (SELECT event_timestamp, {", ".join(f"{c}::DOUBLE AS {c}" for c in ALL_FEATURES)} FROM t)
+         ON {", ".join(ALL_FEATURES)} INTO NAME feature VALUE value),
+base AS (SELECT event_timestamp, count(*) AS n FROM t GROUP BY 1),
+feats AS (SELECT unnest([{", ".join(repr(c) for c in ALL_FEATURES)}]) AS feature)
+SELECT b.event_timestamp, f.feature, b.n AS n_rows, b.n - count(l.value) AS n_null,
+       avg(l.value) AS mean, stddev_samp(l.value) AS stddev, min(l.value) AS min_value, max(l.value) AS max_value
+FROM base b CROSS JOIN feats f
+LEFT JOIN long l ON l.event_timestamp = b.event_timestamp AND l.feature = f.feature
+GROUP BY b.event_timestamp, f.feature, b.n
+"""

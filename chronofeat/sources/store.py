@@ -17,13 +17,17 @@ from chronofeat.operators.views import FeatureView, with_declared_types
 SNAPSHOT_DATE = "snapshot_date"
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, files_per_date: int = 4) -> None:
     """Write ``df`` partitioned by the calendar date of ``event_timestamp``.
 
-    With ``dynamic`` only the dates present in ``df`` are replaced; otherwise
-    the whole table is replaced.
+    Rows are first spread over ``files_per_date`` tasks per date (by a hash
+    of the customer), so each date gets a few large files instead of one
+    small file from every upstream task. With ``dynamic`` only the dates
+    present in ``df`` are replaced; otherwise the whole table is replaced.
     """
     out = df.withColumn(SNAPSHOT_DATE, F.to_date("event_timestamp"))
+    spread = F.pmod(F.xxhash64("customer_id"), F.lit(files_per_date))
+    out = out.repartition(SNAPSHOT_DATE, spread)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(SNAPSHOT_DATE)

@@ -30,3 +30,8 @@ def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
 def test_request_time_features_equal_range_join(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(retrieval.request_time_features(spark, data_dir), data_dir, retrieval.REQUEST_TIME_FEATURES_SQL)
+
+
+def test_feature_profile_equals_reference(spark, sf001):
+    got = retrieval.feature_profile(spark, sf001).drop("median_approx")
+    assert_matches_sql(got, sf001, retrieval.FEATURE_PROFILE_SQL, rtol=1e-7)
