@@ -24,6 +24,7 @@ from chronofeat.functions.time import MICROS_PER_DAY, add_micros, elapsed_days
 from chronofeat.operators.asof import AsOfView, asof_join_views
 from chronofeat.operators.cleaning import purchases
 from chronofeat.operators.features import customer_first_purchase
+from chronofeat.session import materialize
 
 MONEY = "decimal(38,12)"
 
@@ -50,7 +51,8 @@ def rfm_at_requests(cleaned: DataFrame, pairs: DataFrame, window_days: int = 90)
         F.coalesce(F.sum(F.col("revenue").cast(MONEY)), F.lit(0).cast(MONEY)).alias("rev"))
     events = per_ts_rev.join(per_ts_occ, ["customer_id", "ts"], "left").select(
         "customer_id", "ts", "rev", F.coalesce(F.col("occ"), F.lit(0)).alias("occ"))
-    totals = _running_totals(events, ["rev", "occ"])
+    # The running totals feed two as-of lookups; write them once.
+    totals = materialize(_running_totals(events, ["rev", "occ"]))
 
     lookback = -window_days * MICROS_PER_DAY
     spine = pairs.select("customer_id", "request_ts").withColumn("_from", add_micros(F.col("request_ts"), lookback))

@@ -12,6 +12,7 @@ from chronofeat.operators.views import BEHAVIOR_VIEW, LOYALTY_VIEW, RFM_VIEW, VI
 from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
 from chronofeat.plans.features import BEHAVIOR_CTES
 from chronofeat.plans.labels import SPINE_CTES
+from chronofeat.session import materialize
 from chronofeat.sources.tables import read_named, table_path
 
 REQUEST_COLUMNS = ["request_id", "customer_id", "request_ts"]
@@ -148,11 +149,12 @@ def historical_features(spark: SparkSession, data_dir: str, windows: Windows = D
     refs = HISTORICAL_FEATURE_REFS
     resolve_feature_refs(refs)
     cleaned = cleaned_lines(spark, data_dir)
-    wl = features.windowed_lines(cleaned, windows)
+    both = materialize(features.all_features(cleaned, windows))
     tables = {
-        RFM_VIEW.name: features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned)),
-        BEHAVIOR_VIEW.name: features.behavior_from_windowed(wl),
-        LOYALTY_VIEW.name: loyalty_view_rows(spark, data_dir),
+        RFM_VIEW.name: both.select("customer_id", "event_timestamp", *RFM_VIEW.feature_names),
+        BEHAVIOR_VIEW.name: both.where(F.col("avg_order_value").isNotNull())
+        .select("customer_id", "event_timestamp", *BEHAVIOR_VIEW.feature_names),
+        LOYALTY_VIEW.name: materialize(loyalty_view_rows(spark, data_dir)),
     }
     return retrieve_features(_requests(spark, data_dir), "request_ts", refs, tables)
 
@@ -192,10 +194,11 @@ def assemble_training_set(spine: DataFrame, rfm: DataFrame, behavior: DataFrame)
 def training_set(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """The leak-free training set: labelled spine plus the nine features as of each row."""
     cleaned = cleaned_lines(spark, data_dir)
-    wl = features.windowed_lines(cleaned, windows)
-    rfm = features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned))
-    behavior = features.behavior_from_windowed(wl)
-    return assemble_training_set(labels.training_spine(cleaned, windows), rfm, behavior)
+    both = materialize(features.all_features(cleaned, windows))
+    rfm = both.select("customer_id", "event_timestamp", *RFM_VIEW.feature_names)
+    behavior = both.where(F.col("avg_order_value").isNotNull()).select(
+        "customer_id", "event_timestamp", *BEHAVIOR_VIEW.feature_names)
+    return assemble_training_set(materialize(labels.training_spine(cleaned, windows)), rfm, behavior)
 
 
 TRAINING_SET_SQL = f"""

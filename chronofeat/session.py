@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,14 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used before operators that read an input in several branches (the as-of
+    join, boosting), so the upstream plan runs once and a lost executor
+    resumes from the written copy instead of replaying the lineage.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
