@@ -12,7 +12,8 @@ per customer, which a busy customer makes explode. Instead every sum over
 * frequency = N(C) - N(C - W) - G, where N counts invoice occurrences
   (distinct invoice and time) before t, and G counts occurrences in the
   window whose previous occurrence of the same invoice is also in it. Only
-  such repeats are joined to requests, through day buckets.
+  such repeats are copied (to the request days that can count them) and
+  joined to requests.
 """
 
 from __future__ import annotations
@@ -64,12 +65,16 @@ def rfm_at_requests(cleaned: DataFrame, pairs: DataFrame, window_days: int = 90)
                        feature_names=("_rev_from", "_occ_from"))
     joined = asof_join_views(active, ["customer_id"], "_from", [at_from], strict=True)
 
-    # Repeats: occurrences whose previous occurrence of the same invoice is known.
+    # Repeats: occurrences whose previous occurrence of the same invoice is known. A repeat
+    # counts for requests with C - W <= prev and ts < C, i.e. C in (ts, prev + W]; it is copied to
+    # those request days (only when ts - prev < W), and requests join by their own day uncopied.
     same_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("invoice_ts")
     repeats = occurrences.select("customer_id", "invoice_ts", F.lag("invoice_ts").over(same_invoice).alias("prev_ts")) \
-        .where(F.col("prev_ts").isNotNull()).withColumn("_day", F.to_date("prev_ts"))
-    req_days = joined.select("customer_id", "request_ts", "_from").withColumn(
-        "_day", F.explode(F.sequence(F.to_date("_from"), F.to_date("request_ts"))))
+        .where(F.col("prev_ts").isNotNull())
+    reach = add_micros(F.col("prev_ts"), -lookback)
+    repeats = repeats.where(F.col("invoice_ts") < reach).withColumn(
+        "_day", F.explode(F.sequence(F.to_date("invoice_ts"), F.to_date(reach))))
+    req_days = joined.select("customer_id", "request_ts", "_from").withColumn("_day", F.to_date("request_ts"))
     repeat_counts = req_days.join(repeats, ["customer_id", "_day"]).where(
         (F.col("prev_ts") >= F.col("_from")) & (F.col("invoice_ts") < F.col("request_ts"))
     ).groupBy("customer_id", "request_ts").agg(F.count(F.lit(1)).alias("_repeats"))

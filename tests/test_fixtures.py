@@ -193,3 +193,38 @@ def test_metrics_on_hand_checked_scores(scored):
     assert report["0"]["precision_score"] == pytest.approx(0.8) and report["0"]["support"] == 5
     assert report["macro avg"]["f1_score"] == pytest.approx(11 / 15)
     assert report["weighted avg"]["f1_score"] == pytest.approx(0.75)
+
+
+def test_request_time_rfm_counts_repeated_invoices_once(spark):
+    from chronofeat.operators.request_time import rfm_at_requests
+    # Made-up lines: invoice X of customer 1 recurs at three times, Y once, Z is a cancellation.
+    rows = [
+        (1, "X", "A", "2023-01-01 10:00", 1, 2.0), (1, "X", "B", "2023-02-01 10:00", 2, 3.0),
+        (1, "X", "A", "2023-03-20 10:00", 1, 4.0), (1, "Y", "A", "2023-03-01 00:00", 5, None),
+        (1, "CZ", "A", "2023-03-05 00:00", -1, 2.0), (1, None, "A", "2023-03-10 00:00", 1, 1.5),
+        (2, "X", "A", "2023-03-01 00:00", 1, 9.0),
+    ]
+    lines = clean_transactions(_raw(spark, rows))
+    times = ["2023-01-01 10:00", "2023-01-15 00:00", "2023-02-01 10:00", "2023-03-02 00:00", "2023-03-20 10:00",
+             "2023-04-01 00:00", "2023-05-02 10:00", "2023-06-20 00:00", "2023-06-18 10:00"]
+    pairs = spark.createDataFrame([(c, datetime.fromisoformat(t)) for c in (1, 2, 3) for t in times],
+                                  "customer_id long, request_ts timestamp").withColumn(
+        "request_ts", F.col("request_ts").cast("timestamp_ntz"))
+    got = {(r["customer_id"], r["request_ts"]): r for r in rfm_at_requests(lines, pairs, 90).collect()}
+    buys = [(c, inv, datetime.fromisoformat(ts), q * p if p is not None else None)
+            for c, inv, _, ts, q, p in rows if not (inv or "").startswith("C")]
+    expected = {}
+    for c in (1, 2, 3):
+        first = min((t for cc, _, t, _ in buys if cc == c), default=None)
+        for t in times:
+            C = datetime.fromisoformat(t)
+            win = [(inv, ts, rev) for cc, inv, ts, rev in buys if cc == c and C - timedelta(days=90) <= ts < C]
+            if not win:
+                continue
+            expected[(c, C)] = ((C - max(ts for _, ts, _ in win)).days, len({i for i, _, _ in win if i is not None}),
+                                sum(r for _, _, r in win if r is not None), (C - first).days)
+    assert set(got) == set(expected)
+    for k, (rec, freq, mon, ten) in expected.items():
+        r = got[k]
+        assert (r["recency_days"], r["frequency"], r["tenure_days"]) == (rec, freq, ten), k
+        assert r["monetary"] == pytest.approx(mon), k
