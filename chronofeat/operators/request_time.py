@@ -63,7 +63,8 @@ def rfm_at_requests(cleaned: DataFrame, pairs: DataFrame, window_days: int = 90)
     active = joined.where(F.col("_last_ts") >= F.col("_from"))
     at_from = AsOfView(totals, ("customer_id",), "ts", ("cum_rev", "cum_occ"), name="at_from",
                        feature_names=("_rev_from", "_occ_from"))
-    joined = asof_join_views(active, ["customer_id"], "_from", [at_from], strict=True)
+    # The matched rows feed the output and the repeat join; write them once.
+    joined = materialize(asof_join_views(active, ["customer_id"], "_from", [at_from], strict=True))
 
     # Repeats: occurrences whose previous occurrence of the same invoice is known. A repeat
     # counts for requests with C - W <= prev and ts < C, i.e. C in (ts, prev + W]; it is copied to

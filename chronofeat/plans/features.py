@@ -207,7 +207,8 @@ def approx_unique_products(spark: SparkSession, data_dir: str, windows: Windows
 def rfm_scores(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """RFM features with scores of 1 to 5 relative to all customers at the same cutoff."""
     from chronofeat.operators.scores import rfm_scores as score
-    return score(features.rfm_features(cleaned_lines(spark, data_dir), windows))
+    from chronofeat.session import materialize
+    return score(materialize(features.rfm_features(cleaned_lines(spark, data_dir), windows)))
 
 
 RFM_SCORES_SQL = f"""
