@@ -62,11 +62,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as a Parquet table in the shared storage folder and continue from it.
 
     Used before operators that read an input in several branches (the as-of
     join, boosting), so the upstream plan runs once and a lost executor
-    resumes from the written copy instead of replaying the lineage.
+    resumes from the written table instead of replaying the lineage.
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
