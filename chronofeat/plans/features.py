@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_CUTOFF, DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import ts_literal

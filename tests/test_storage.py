@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from chronofeat.plans import features as feature_jobs
 from chronofeat.plans import storage
 from chronofeat.session import new_run_dir
-from chronofeat.sources import store
 from tests.frames import assert_frames_equal, assert_matches_sql
 
 
