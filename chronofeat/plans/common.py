@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs, and plain-SQL building blocks of the reference queries."""
+"""Inputs shared by the jobs, and plain-SQL building blocks of their DuckDB statements."""
 
 from __future__ import annotations
 

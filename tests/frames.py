@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference queries over the same tables."""
+"""Comparison of Spark results with plain DuckDB statements of the same result over the same tables."""
 
 from __future__ import annotations
 
@@ -76,5 +76,5 @@ def assert_frames_equal(got: pd.DataFrame, expected: pd.DataFrame, rtol: float =
 
 
 def assert_matches_sql(spark_df, data_dir: str, sql: str, **kw) -> None:
-    """A Spark result equals the DuckDB reference query over the same tables."""
+    """A Spark result equals the DuckDB statement of it over the same tables."""
     assert_frames_equal(spark_df.toPandas(), duck(data_dir, sql), **kw)

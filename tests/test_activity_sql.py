@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_equals_plain_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql)

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_equals_plain_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
@@ -32,6 +32,6 @@ def test_request_time_features_equal_range_join(spark, data_root, folder):
     assert_matches_sql(retrieval.request_time_features(spark, data_dir), data_dir, retrieval.REQUEST_TIME_FEATURES_SQL)
 
 
-def test_feature_profile_equals_reference(spark, sf001):
+def test_feature_profile_equals_plain_sql(spark, sf001):
     got = retrieval.feature_profile(spark, sf001).drop("median_approx")
     assert_matches_sql(got, sf001, retrieval.FEATURE_PROFILE_SQL, rtol=1e-7)

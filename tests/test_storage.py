@@ -10,7 +10,7 @@ from chronofeat.session import new_run_dir
 from tests.frames import assert_frames_equal, assert_matches_sql
 
 
-def _backfill_reference(spark, data_dir):
+def _backfill_expected(spark, data_dir):
     from chronofeat.operators import features
     from chronofeat.plans.common import cleaned_lines
     return features.all_features(cleaned_lines(spark, data_dir)).select(*storage.FEATURE_COLUMNS).toPandas()
@@ -19,7 +19,7 @@ def _backfill_reference(spark, data_dir):
 def test_feature_backfill_writes_two_typed_tables(spark, sf001):
     root = new_run_dir(spark, "test-store")
     got = storage.feature_backfill(spark, sf001, root=root)
-    assert_frames_equal(got.toPandas(), _backfill_reference(spark, sf001))
+    assert_frames_equal(got.toPandas(), _backfill_expected(spark, sf001))
     rfm, behavior = storage.read_feature_tables(spark, root)
     assert [f.dataType.simpleString() for f in rfm.schema.fields] == ["bigint", "timestamp_ntz", "bigint", "bigint", "double", "bigint"]
     assert behavior.where(F.col("avg_order_value").isNull()).count() == 0
@@ -39,8 +39,8 @@ def test_sink_partitioned_reads_one_date(spark, sf001):
 def test_materialize_range_replaces_only_its_cutoffs(spark, sf001):
     root = new_run_dir(spark, "test-range")
     first = storage.materialize_range(spark, sf001, root=None)
-    reference = _backfill_reference(spark, sf001)
-    in_range = reference[(reference.event_timestamp >= "2022-01-01") & (reference.event_timestamp < "2022-07-01")]
+    expected_rows = _backfill_expected(spark, sf001)
+    in_range = expected_rows[(expected_rows.event_timestamp >= "2022-01-01") & (expected_rows.event_timestamp < "2022-07-01")]
     assert_frames_equal(first.toPandas(), in_range)
     from chronofeat.plans.common import cleaned_lines
     storage.backfill(cleaned_lines(spark, sf001), root)
@@ -65,7 +65,7 @@ def test_incremental_backfill_resumes_without_duplicates(spark, sf001):
     storage.write_feature_tables(features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned)),
                                  features.behavior_from_windowed(wl), root, dynamic=True)
     got = storage.incremental_backfill(spark, sf001, root=root, cutoffs_per_run=5)
-    assert_frames_equal(got.toPandas(), _backfill_reference(spark, sf001))
+    assert_frames_equal(got.toPandas(), _backfill_expected(spark, sf001))
     assert storage.extend_snapshots(cleaned, root) == 0
 
 
