@@ -58,3 +58,14 @@ def floor_div(numerator: Column, divisor: int) -> Column:
 def fractional_days(start: Column, end: Column) -> Column:
     """Elapsed time from ``start`` to ``end`` in fractional days."""
     return elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))
+
+
+def sort_bucket(ts: Column) -> Column:
+    """Hour bucket of ``ts``: the unit within which ordered windows sort.
+
+    Windows that need time order (order gaps, the as-of join, running
+    totals) sort one (key, hour) in a task and carry the previous bucket's
+    last value across buckets, so a key's rows are never sorted in one task
+    and the carrying window holds at most 24 rows per day.
+    """
+    return F.date_trunc("hour", ts)

@@ -11,11 +11,11 @@ Spark has no as-of join operator and a range join is a nested loop, so the
 join is a union of spine and view rows followed by windows, in two levels
 that keep every window bounded even for a key holding a large share of rows:
 
-1. Within ``(key, day)`` the last view struct at or before each spine row is
-   taken with ``last(..., ignorenulls)`` over a running window.
-2. Each view is summarised to its newest row per ``(key, day)``; a running
-   window over these summaries (at most one row per day per key) carries
-   the newest earlier day into spine rows without a same-day match.
+1. Within ``(key, hour)`` the last view struct at or before each spine row
+   is taken with ``last(..., ignorenulls)`` over a running window.
+2. Each view is summarised to its newest row per ``(key, hour)``; a running
+   window over these summaries (at most one row per hour per key) carries
+   the newest earlier hour into spine rows without a same-hour match.
 
 All views go through the same union and windows, so adding a view adds
 columns, not shuffles.
@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronofeat.functions.time import MICROS_PER_DAY, add_micros
+from chronofeat.functions.time import MICROS_PER_DAY, add_micros, sort_bucket
 
 
 @dataclass(frozen=True)
@@ -111,16 +111,16 @@ def asof_join_views(spine: DataFrame, spine_keys: list[str] | tuple[str, ...], s
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    union = union.withColumn("_b", F.to_date("_ts"))
+    union = union.withColumn("_b", sort_bucket(F.col("_ts")))
 
-    # Level 1: same key and day.
+    # Level 1: same key and hour.
     running = (Window.partitionBy(*kcols, "_b").orderBy("_ts", "_side", F.col("_tie").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     level1 = union.select(
         "*", *[F.last(s, ignorenulls=True).over(running).alias(f"_same{s}") for s in structs]
     ).where(F.col("_side") == spine_side).drop(*structs, "_side", "_tie")
 
-    # Level 2: newest row per key and earlier day.
+    # Level 2: newest row per key and earlier hour.
     view_rows = union.where(F.col("_side") == view_side)
     newest = view_rows.groupBy(*kcols, "_b").agg(
         *[F.max_by(F.col(s), F.when(F.col(s).isNotNull(), F.struct("_ts", "_tie"))).alias(s)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
-from chronofeat.functions.time import elapsed_days
+from chronofeat.functions.time import elapsed_days, sort_bucket
 from chronofeat.operators.cleaning import purchases
 from chronofeat.operators.grid import GridAnchor, assign_cutoffs, grid_anchor, lines_at_cutoff
 
@@ -66,11 +66,11 @@ def _snapshot_aggregates(w: Windowed) -> DataFrame:
     1. Lines collapse to one row per invoice number (the null number is one
        group of its own): cancellation flag, revenue, units, first and last
        time.
-    2. Invoices are ordered within calendar-day buckets; each order finds the
-       previous order of its day, and each day keeps partial sums.
-    3. A window over the day rows (at most one per day of the lookback)
-       carries the previous day's last order into the day's first gap, and
-       the last aggregation adds everything up per customer and cutoff.
+    2. Invoices are ordered within hour buckets; each order finds the
+       previous order of its bucket, and each bucket keeps partial sums.
+    3. A window over the bucket rows (at most one per hour of the lookback)
+       carries the previous bucket's last order into the bucket's first gap,
+       and the last aggregation adds everything up per customer and cutoff.
 
     No step sorts a whole customer in one task, and the line-level data is
     shuffled once.
@@ -83,7 +83,7 @@ def _snapshot_aggregates(w: Windowed) -> DataFrame:
         F.max("invoice_ts").alias("_last_ts"),
     )
     is_order = F.col("invoice_no").isNotNull() & ~F.col("_cancel")
-    inv = inv.withColumn("_order", is_order).withColumn("_day", F.to_date("_first_ts"))
+    inv = inv.withColumn("_order", is_order).withColumn("_day", sort_bucket(F.col("_first_ts")))
     in_day = (Window.partitionBy(*GROUP, "_day").orderBy("_first_ts", "invoice_no")
               .rowsBetween(Window.unboundedPreceding, -1))
     inv = inv.withColumn("_prev", F.last(F.when(F.col("_order"), F.col("_first_ts")), ignorenulls=True).over(in_day))
@@ -200,12 +200,12 @@ def _bucketed_orders(orders: DataFrame):
     """Orders with their in-day predecessor, and per-day summaries with the previous day's last order.
 
     Sorting all orders of a customer in one task would put a very busy
-    customer on one executor. Orders are instead sorted within calendar-day
-    buckets, and the first order of a bucket takes its predecessor from the
-    previous non-empty bucket's summary, a window over at most one row per
-    day of the lookback.
+    customer on one executor. Orders are instead sorted within hour buckets,
+    and the first order of a bucket takes its predecessor from the previous
+    non-empty bucket's summary, a window over at most one row per hour of
+    the lookback.
     """
-    o = orders.withColumn("_day", F.to_date("order_ts"))
+    o = orders.withColumn("_day", sort_bucket(F.col("order_ts")))
     in_day = Window.partitionBy(*GROUP, "_day").orderBy("order_ts", "invoice_no")
     o = o.withColumn("_prev_ts", F.lag("order_ts").over(in_day)).withColumn("_pos", F.row_number().over(in_day))
     days = o.groupBy(*GROUP, "_day").agg(

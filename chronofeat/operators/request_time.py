@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronofeat.functions.time import MICROS_PER_DAY, add_micros, elapsed_days
+from chronofeat.functions.time import MICROS_PER_DAY, add_micros, elapsed_days, sort_bucket
 from chronofeat.operators.asof import AsOfView, asof_join_views
 from chronofeat.operators.cleaning import purchases
 from chronofeat.operators.features import customer_first_purchase
@@ -31,8 +31,8 @@ MONEY = "decimal(38,12)"
 
 
 def _running_totals(events: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Inclusive running sums per customer in time order, via day buckets (no whole-customer window)."""
-    ev = events.withColumn("_day", F.to_date("ts"))
+    """Inclusive running sums per customer in time order, via hour buckets (no whole-customer window)."""
+    ev = events.withColumn("_day", sort_bucket(F.col("ts")))
     days = ev.groupBy("customer_id", "_day").agg(*[F.sum(c).alias(f"_d_{c}") for c in value_cols])
     before = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select("customer_id", "_day",
