@@ -32,3 +32,23 @@ CASES = [
 def test_job_equals_plain_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_counts_stay_within_tolerance(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {r["cutoff"]: r for r in labels.cutoff_population(spark, data_dir).collect()}
+    approx = {r["cutoff"]: r for r in labels.approx_cutoff_population(spark, data_dir).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        a = approx[c]
+        assert a["lookback_purchase_lines"] == e["lookback_purchase_lines"]
+        for x, y in (("active_customers_approx", "active_customers"), ("horizon_buyers_approx", "horizon_buyers")):
+            assert abs(a[x] - e[y]) <= max(1, 0.05 * e[y])
+    behavior = {(r["customer_id"], r["event_timestamp"]): r["n_unique_products"]
+                for r in features.behavior_features(spark, data_dir).collect()}
+    products = {(r["customer_id"], r["event_timestamp"]): r["n_unique_products_approx"]
+                for r in features.approx_unique_products(spark, data_dir).collect()}
+    assert set(products) == set(behavior)
+    for k, v in behavior.items():
+        assert abs(products[k] - v) <= max(1, 0.05 * v)
