@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_CUTOFF, DEFAULT_WINDOWS, Windows
-from chronofeat.functions.time import ts_literal
+from chronofeat.functions.time import add_days, ts_literal
 from chronofeat.operators import features, labels
 from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
 
@@ -76,10 +76,20 @@ def approx_cutoff_population(spark: SparkSession, data_dir: str, windows: Window
     return labels.approx_cutoff_population(cleaned_lines(spark, data_dir), windows)
 
 
-def split_by_time(spine: DataFrame) -> DataFrame:
-    """Mark rows at the greatest ``event_timestamp`` as ``test`` and all others as ``train``."""
+def split_by_time(spine: DataFrame, embargo_horizon_days: int | None = None) -> DataFrame:
+    """Mark rows at the greatest ``event_timestamp`` as ``test`` and all others as ``train``.
+
+    With ``embargo_horizon_days`` (off by default), training rows whose label
+    horizon ``[C, C + H)`` reaches past the test cutoff are dropped, so no
+    training label looks into the test period when the grid step is shorter
+    than the horizon.
+    """
     last = spine.agg(F.max("event_timestamp")).scalar()
-    return spine.withColumn("split", F.when(F.col("event_timestamp") == last, "test").otherwise("train"))
+    out = spine.withColumn("split", F.when(F.col("event_timestamp") == last, "test").otherwise("train"))
+    if embargo_horizon_days:
+        reach = add_days(F.col("event_timestamp"), embargo_horizon_days)
+        out = out.where((F.col("split") == "test") | (reach <= last))
+    return out
 
 
 def temporal_split(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
@@ -132,10 +142,10 @@ FROM names n LEFT JOIN x USING (split) GROUP BY n.split
 """
 
 
-def latest_snapshot_keys(rfm: DataFrame) -> DataFrame:
-    """Customers with a row at the table's greatest ``event_timestamp``, at that time."""
-    last = rfm.agg(F.max("event_timestamp")).scalar()
-    return rfm.where(F.col("event_timestamp") == last).select("customer_id", "event_timestamp").distinct()
+def latest_snapshot_keys(rfm: DataFrame, at: str | None = None) -> DataFrame:
+    """Customers with a row at the table's greatest ``event_timestamp`` (or at cutoff ``at``), at that time."""
+    when = ts_literal(at) if at is not None else rfm.agg(F.max("event_timestamp")).scalar()
+    return rfm.where(F.col("event_timestamp") == when).select("customer_id", "event_timestamp").distinct()
 
 
 def scoring_spine(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

@@ -79,3 +79,18 @@ def test_asof_join_keeps_every_spine_row(spark, small):
     out = asof.asof_join(dup, rows, ["customer_id"], "request_ts", "event_timestamp", ["points_balance"],
                          tie_breaker="created_ts")
     assert out.count() == dup.count()
+
+
+def test_embargo_drops_training_rows_whose_horizon_reaches_the_test_cutoff(spark, cleaned):
+    from datetime import timedelta
+    from chronofeat.config import Windows
+    from chronofeat.plans.labels import split_by_time
+    spine = labels.training_spine(cleaned, Windows(90, 30, 15))
+    plain = split_by_time(spine).toPandas()
+    kept = split_by_time(spine, embargo_horizon_days=30).toPandas()
+    test_cut = plain["event_timestamp"].max()
+    assert (kept["split"] == "test").sum() == (plain["split"] == "test").sum()
+    train = kept[kept["split"] == "train"]
+    assert (train["event_timestamp"] + timedelta(days=30) <= test_cut).all()
+    dropped = plain[(plain["split"] == "train") & (plain["event_timestamp"] + timedelta(days=30) > test_cut)]
+    assert len(dropped) > 0 and len(kept) == len(plain) - len(dropped)
