@@ -24,6 +24,7 @@ columns, not shuffles.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +72,10 @@ def _check(spine: DataFrame, spine_keys, spine_ts: str, views: list[AsOfView], f
             seen.add(out)
 
 
+def _any_null(cols: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, [c.isNull() for c in cols])
+
+
 def asof_join_views(spine: DataFrame, spine_keys: list[str] | tuple[str, ...], spine_ts: str, views: list[AsOfView],
                     strict: bool = False, feature_ts: str | None = None) -> DataFrame:
     """Attach every view's features to each spine row as of the spine's timestamp.
@@ -99,7 +104,7 @@ def asof_join_views(spine: DataFrame, spine_keys: list[str] | tuple[str, ...], s
     structs = []
     for i, v in enumerate(views):
         m = F.struct(F.col(v.timestamp).alias("ts"), *[F.col(f).alias(o) for f, o in zip(v.features, v.output_names())])
-        rows = v.df.where(F.greatest(*[F.col(k).isNull() for k in v.keys], F.col(v.timestamp).isNull()) == F.lit(False)).select(
+        rows = v.df.where(~_any_null([F.col(k) for k in v.keys] + [F.col(v.timestamp)])).select(
             *[F.col(k).alias(kc) for k, kc in zip(v.keys, kcols)],
             F.col(v.timestamp).alias("_ts"),
             F.lit(view_side).alias("_side"),
@@ -127,15 +132,15 @@ def asof_join_views(spine: DataFrame, spine_keys: list[str] | tuple[str, ...], s
           for s in structs]
     ).withColumn("_req", F.lit(1))
     requests = union.where(F.col("_side") == spine_side).select(*kcols, "_b").distinct().withColumn("_req", F.lit(0))
-    days = newest.unionByName(requests, allowMissingColumns=True)
+    summaries = newest.unionByName(requests, allowMissingColumns=True)
     earlier = Window.partitionBy(*kcols).orderBy("_b", "_req").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = days.select(
+    carried = summaries.select(
         *kcols, "_b", "_req", *[F.last(s, ignorenulls=True).over(earlier).alias(f"_prev{s}") for s in structs]
     ).where(F.col("_req") == 0).drop("_req")
 
     joined = level1.join(carried, [*kcols, "_b"], "left")
     out_cols = [F.col(c) for c in spine_cols]
-    valid_spine = F.greatest(*[F.col(k).isNull() for k in kcols], F.col("_ts").isNull()) == F.lit(False)
+    valid_spine = ~_any_null([F.col(k) for k in kcols] + [F.col("_ts")])
     for i, (v, s) in enumerate(zip(views, structs)):
         match = F.coalesce(F.col(f"_same{s}"), F.col(f"_prev{s}"))
         ok = valid_spine & match.isNotNull()
