@@ -17,7 +17,7 @@ from chronofeat.operators import features, grid
 from chronofeat.operators.online import LatestValuesTable
 from chronofeat.operators.views import BEHAVIOR_VIEW, RFM_VIEW
 from chronofeat.plans.common import cleaned_lines
-from chronofeat.session import new_run_dir
+from chronofeat.session import materialize, new_run_dir
 from chronofeat.sources import store
 from chronofeat.sources.tables import LOYALTY_SNAPSHOTS, read_named
 
@@ -125,7 +125,7 @@ def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows
     """
     spark = cleaned.sparkSession
     paths = table_paths(root)
-    first = first_purchase if first_purchase is not None else features.customer_first_purchase(cleaned).checkpoint()
+    first = first_purchase if first_purchase is not None else materialize(features.customer_first_purchase(cleaned))
     for cutoff in cutoffs:
         c = ts_literal(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f"))
         wl = features.windowed_lines_at(cleaned, c, windows.window_days)

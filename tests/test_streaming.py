@@ -49,7 +49,7 @@ def test_revenue_windows_equal_batch_when_nothing_is_late(spark):
     parts = [_lines(spark, d, 48) for d in (0, 40, 80)]
     for name, part in zip("abc", parts):
         _land(part, landing, name)
-    windows.start_revenue_windows(spark, f"{landing}/*", f"{run}/log", f"{run}/ckpt").awaitTermination()
+    windows.start_revenue_windows(spark, f"{landing}/*", f"{run}/log", f"{run}/ckpt", compact_every=2).awaitTermination()
     got = windows.read_windows(spark, f"{run}/log").select("customer_id", "window_start", "n_lines", "revenue_sum")
     # Batch: every purchase line in every 90-day window starting 2021-01-04 + 30k days.
     p = clean_transactions(parts[0].unionByName(parts[1]).unionByName(parts[2])).where(~F.col("is_cancellation"))
