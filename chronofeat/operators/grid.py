@@ -26,9 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
-from chronofeat.functions.time import (
-    MICROS_PER_DAY, add_micros, elapsed_micros, floor_div, micros_between, ts_literal,
-)
+from chronofeat.functions.time import MICROS_PER_DAY, add_micros, floor_div, micros_between, ts_literal
 
 LOOKBACK = "lookback"
 HORIZON = "horizon"
@@ -56,12 +54,6 @@ class GridAnchor:
         return micros_between(self.t0, ts)
 
 
-def _k_max(t0: Column, t1: Column, windows: Windows) -> Column:
-    span = elapsed_micros(t0, t1)
-    need = (windows.window_days + windows.horizon_days) * MICROS_PER_DAY
-    return F.when(span >= F.lit(need), floor_div(span - F.lit(need), windows.step_days * MICROS_PER_DAY)).otherwise(F.lit(-1).cast("long"))
-
-
 def grid_anchor(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ts_col: str = "invoice_ts",
                 origin: str | None = None) -> GridAnchor:
     """Anchor of the grid over a log's time span; ``origin`` fixes ``t0`` instead.
@@ -94,16 +86,14 @@ def time_extent(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def rolling_cutoffs(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ts_col: str = "invoice_ts") -> DataFrame:
+def rolling_cutoffs(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ts_col: str = "invoice_ts",
+                    anchor: GridAnchor | None = None) -> DataFrame:
     """The grid: ``cutoff_index`` and ``cutoff`` for every ``k`` with ``t0 + W + k*S <= t1 - H``."""
-    extent = cleaned.agg(F.min(ts_col).alias("t0"), F.max(ts_col).alias("t1"))
-    k_max = _k_max(F.col("t0"), F.col("t1"), windows)
-    anchor = GridAnchor(F.col("t0"), k_max, windows)
-    ks = F.when(k_max >= 0, F.sequence(F.lit(0).cast("long"), k_max)).otherwise(F.array().cast("array<bigint>"))
-    return (
-        extent.select("t0", F.explode(ks).alias("k"))
-        .select(F.col("k").cast("int").alias("cutoff_index"), anchor.cutoff(F.col("k")).alias("cutoff"))
-    )
+    anchor = anchor or grid_anchor(cleaned, windows, ts_col)
+    ks = cleaned.sparkSession.range(1).select(
+        F.explode(F.when(anchor.k_max >= 0, F.sequence(F.lit(0).cast("long"), anchor.k_max))
+                  .otherwise(F.array().cast("array<bigint>"))).alias("k"))
+    return ks.select(F.col("k").cast("int").alias("cutoff_index"), anchor.cutoff(F.col("k")).alias("cutoff"))
 
 
 def _index_range(lo: Column, hi: Column, k_max: Column) -> Column:

@@ -52,7 +52,8 @@ def purchase_labels(cleaned: DataFrame, cutoff, window_days: int = 90, horizon_d
 
 def cutoff_population(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Per grid cutoff: active customers, horizon buyers, both, and lookback purchase lines."""
-    flags = activity_flags(cleaned, windows)
+    anchor = grid_anchor(cleaned, windows)
+    flags = activity_flags(cleaned, windows, anchor)
     active = F.col("lookback_lines") > 0
     per_cutoff = flags.groupBy("event_timestamp").agg(
         F.count_if(active).alias("active_customers"),
@@ -60,7 +61,7 @@ def cutoff_population(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
         F.count_if(active & F.col("bought")).alias("active_buyers"),
         F.sum("lookback_lines").alias("lookback_purchase_lines"),
     )
-    grid = rolling_cutoffs(cleaned, windows)
+    grid = rolling_cutoffs(cleaned, windows, anchor=anchor)
     return grid.join(per_cutoff, grid["cutoff"] == per_cutoff["event_timestamp"], "left").select(
         "cutoff",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -84,7 +85,7 @@ def approx_cutoff_population(cleaned: DataFrame, windows: Windows = DEFAULT_WIND
         F.approx_count_distinct(F.when(~is_lb, F.col("customer_id")), rsd).alias("horizon_buyers_approx"),
         F.count_if(is_lb).alias("lookback_purchase_lines"),
     ).withColumn("event_timestamp", anchor.cutoff(F.col("cutoff_index")))
-    grid = rolling_cutoffs(cleaned, windows)
+    grid = rolling_cutoffs(cleaned, windows, anchor=anchor)
     return grid.join(per_cutoff, grid["cutoff"] == per_cutoff["event_timestamp"], "left").select(
         "cutoff",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
