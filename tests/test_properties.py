@@ -94,3 +94,13 @@ def test_embargo_drops_training_rows_whose_horizon_reaches_the_test_cutoff(spark
     assert (train["event_timestamp"] + timedelta(days=30) <= test_cut).all()
     dropped = plain[(plain["split"] == "train") & (plain["event_timestamp"] + timedelta(days=30) > test_cut)]
     assert len(dropped) > 0 and len(kept) == len(plain) - len(dropped)
+
+
+def test_materialize_writes_under_the_storage_root_and_keeps_rows(spark, cleaned):
+    from chronofeat.session import materialize, storage_root
+    df = features.rfm_features(cleaned)
+    written = materialize(df)
+    files = written.inputFiles()
+    assert files and all(storage_root(spark).split(":")[-1] in f for f in files)
+    assert [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in df.schema]
+    assert_frames_equal(written.toPandas(), df.toPandas())
