@@ -9,6 +9,7 @@ from chronofeat.config import DEFAULT_CUTOFF, DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import add_days, ts_literal
 from chronofeat.operators import features, labels
 from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
+from chronofeat.session import materialize
 
 SPLITS = ("all", "train", "test")
 
@@ -93,8 +94,12 @@ def split_by_time(spine: DataFrame, embargo_horizon_days: int | None = None) ->
 
 
 def temporal_split(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """The training spine with its train/test split by time."""
-    return split_by_time(training_spine(spark, data_dir, windows))
+    """The training spine with its train/test split by time.
+
+    The spine is written once first: the split reads it twice (its greatest
+    timestamp, then every row), and recomputing it means rescanning the log.
+    """
+    return split_by_time(materialize(training_spine(spark, data_dir, windows)))
 
 
 TEMPORAL_SPLIT_SQL = f"""
@@ -150,4 +155,4 @@ def latest_snapshot_keys(rfm: DataFrame, at: str | None = None) -> DataFrame:
 
 def scoring_spine(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Entity rows to score: the customers of the most recent RFM snapshot."""
-    return latest_snapshot_keys(features.rfm_features(cleaned_lines(spark, data_dir), windows))
+    return latest_snapshot_keys(materialize(features.rfm_features(cleaned_lines(spark, data_dir), windows)))
