@@ -7,26 +7,28 @@ leave one minimum out, and equal keys find every such pair. A pair of similarity
 minima on average and shares no key with a probability of about 1e-9.
 
 Documents that share keys form clusters, and links are confirmed on full shingle sets within
-clusters. A cluster larger than a block is dealt out in blocks that share some anchor documents;
-afterwards only documents outside the cluster's largest component are compared with all blocks.
+clusters. A large cluster is first cut into overlapping ranges of set sizes, as linked sets differ by a
+fifth at most, then dealt out in blocks that share some anchor documents; afterwards only documents
+outside the largest component are compared with all blocks.
 Copies of a set count once throughout, so groups of copies cost one document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.llm.components import connected_components
-from chronofeat.llm.store import without, written
+from chronofeat.llm.store import sendable, without, written
 from chronofeat.llm.words import hash_words, mix, text_blocks, windows
 
 CHUNKS, CHUNK_LENGTH = 12, 4
-BLOCK, ANCHORS = 256, 32
+BLOCK, ANCHORS = 1024, 64
 _MINIMA = CHUNKS * CHUNK_LENGTH
 _SEEDS = mix(np.arange(1, 2 * _MINIMA + 1, dtype=np.uint64))
 _XOR = (_SEEDS[:_MINIMA] >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -86,104 +88,125 @@ def _sign(size: int):
     return run
 
 
-def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what is connected among a block of sets: 100 * shared >= percent * united.
+def shared_counts(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets ``rows`` shares with every set.
 
-    Shared shingles of all pairs are counted by products of incidence matrices over the shingles
-    that at least two sets hold.
+    Counted by products of incidence matrices over the shingles that at least two sets hold.
     """
     n = len(sets)
-    sizes = np.array([len(s) for s in sets], np.int64)
     if n == 2:
-        shared = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
-    else:
-        owner = np.repeat(np.arange(n), sizes)
-        every = np.concatenate(sets)
-        order = np.argsort(every, kind="stable")
-        every, owner = every[order], owner[order]
-        new = np.concatenate([[True], every[1:] != every[:-1]])
-        term = np.cumsum(new) - 1
-        often = np.bincount(term)[term] > 1
-        owner = owner[often]
-        term = np.cumsum(new[often]) - 1 if len(owner) else term[:0]
-        shared = np.zeros((n, n), np.float32)
-        width = 8192
-        cuts = np.searchsorted(term, np.arange(0, (int(term[-1]) + 1 if len(term) else 0) + width, width))
-        for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            held = np.zeros((n, width), np.float32)
-            held[owner[start:end], term[start:end] - k * width] = 1
-            shared += held @ held.T
-        shared = np.rint(shared).astype(np.int64)
-    linked = np.triu(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared), 1)
-    root = list(range(n))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    out = []
-    for a, b in np.argwhere(linked).tolist():
-        if (x := find(a)) != (y := find(b)):
-            root[max(x, y)] = min(x, y)
-            out.append((a, b))
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), both], [both, len(sets[1])]])[rows]
+    owner = np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every)
+    every, owner = every[order], owner[order]
+    same = every[1:] == every[:-1]
+    often = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    every, owner = every[often], owner[often]
+    term = np.cumsum(np.concatenate([[False], every[1:] != every[:-1]])) if len(every) else np.zeros(0, int)
+    shared, width = np.zeros((len(rows), n), np.float32), 2048
+    cuts = np.searchsorted(term, np.arange(0, (int(term[-1]) + 1 if len(term) else 0) + width, width))
+    for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        held = np.zeros((n, width), np.float32)
+        held[owner[start:end], term[start:end] - k * width] = 1
+        shared += held[rows] @ held.T
+    return np.rint(shared).astype(np.int64)
+
+
+def links_within(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links of the sets ``rows`` with any others that join what wasn't joined: 100 * shared >= percent * united."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    shared = shared_counts(sets, rows)
+    linked = 100 * shared >= percent * (sizes[rows][:, None] + sizes[None, :] - shared)
+    group, out = np.arange(len(sets)), []
+    for row, found in zip(rows.tolist(), linked, strict=True):
+        near = np.flatnonzero(found & (group != group[row]))
+        for other in near[np.unique(group[near], return_index=True)[1]].tolist():
+            out.append((row, other))
+            group[group == group[other]] = group[row]
     return out
 
 
-def _confirmed(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links among the texts of each ``cell``."""
+def _confirmed(docs: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links within each ``cell`` that have an end marked ``first``.
+
+    ``cells``: set_id, doc_id of a document that has the set, cell and first.
+    """
     def run(table: pa.Table) -> pa.Table:
         found = [s for chunk in table["text"].chunks for _, block in shingle_sets(chunk, size) for s in block if len(s)]
-        wanted = set(table["set_id"].to_pylist())  # a repeated id may bring another text along
+        wanted = dict(zip(table["set_id"].to_pylist(), table["first"].to_pylist(), strict=True))
+        # A repeated id may bring another text along, whose set isn't wanted here.
         sets = {name: s for name, s in zip(set_ids(found).tolist(), found, strict=True) if name in wanted}
         names = sorted(sets)
-        links = links_within([sets[k] for k in names], percent) if len(names) > 1 else []
+        rows = np.flatnonzero([wanted[name] for name in names])
+        links = links_within([sets[k] for k in names], rows, percent) if len(names) > 1 else []
         return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()),
                          "b": pa.array([names[b] for _, b in links], pa.int64())})
-    return texts.groupBy("cell").applyInArrow(run, "a long, b long")
 
+    texts = docs.select("doc_id", "text").join(sendable(cells, "cells"), "doc_id")
+    return written(texts.groupBy("cell").applyInArrow(run, "a long, b long"), "links")
 
-def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """All confirmed links (up to connectivity) between the sets of each cluster.
 
-    ``members``: set_id, doc_id of a document that has the set, root of the cluster.
+def _ranges(members: DataFrame) -> DataFrame:
+    """Members with the number ``n`` of their group; large clusters are cut by set size into new groups.
+
+    Sizes fall into classes that grow by the factor of linked sets. Links lie within a class or between
+    neighbouring ones, so each pair of neighbouring classes is a group, and so is a class without neighbours.
     """
     counts = members.groupBy("root").agg(F.count("*").alias("n"))
-    members = written(members.join(counts, "root").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")),
-                      "clusters")
+    members = members.join(counts, "root")
+    small = members.where(F.col("n") <= BLOCK).select("set_id", "doc_id", F.col("root").alias("group"), "n")
+    large = members.where(F.col("n") > BLOCK).select("set_id", "doc_id", "root", "class")
+    classes = large.groupBy("root", "class").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("root").orderBy("class")  # a cluster has few classes
+    classes = classes.select("root", "class", "n", F.lead("class").over(order).alias("up"), F.lead("n").over(order).alias("up_n"),
+                             F.lag("class").over(order).alias("down"))
+    paired, alone = F.col("up") == F.col("class") + 1, F.coalesce(F.col("down") != F.col("class") - 1, F.lit(True))
+    groups = classes.withColumn("paired", F.coalesce(paired, F.lit(False))).where(F.col("paired") | alone).select(
+        "root", F.col("class").alias("low"), F.when(F.col("paired"), F.col("n") + F.col("up_n")).otherwise(F.col("n")).alias("n"),
+        F.explode(F.when(F.col("paired"), F.array("class", "up")).otherwise(F.array("class"))).alias("class"))
+    return small.union(large.join(groups, ["root", "class"]).select(
+        "set_id", "doc_id", F.xxhash64("root", "low").alias("group"), "n"))
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """All confirmed links, as far as they join anything, between the sets of each cluster.
+
+    ``members``: set_id, doc_id of a document that has the set, root of the cluster and n_shingles.
+    """
+    width = math.log(100 / percent)
+    members = members.withColumn("class", F.floor(F.log(F.col("n_shingles").cast("double")) / width).cast("int"))
+    members = written(_ranges(members).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), "clusters")
     deal = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    # About ANCHORS members of a large cluster go to each of its blocks and tie the blocks together.
+    # About ANCHORS members of a large group go to each of its blocks and tie the blocks together.
     anchor = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("n")) < ANCHORS
-    cells = members.select(
-        "set_id", "doc_id", "root", F.explode(
-            F.when((F.col("blocks") > 1) & anchor, F.sequence(F.lit(0), F.col("blocks") - 1))
-            .otherwise(F.array(deal))).alias("block"))
-    cells = cells.select("set_id", "doc_id", F.xxhash64("root", "block").alias("cell"))
-    texts = docs.select("doc_id", "text")
-    links = written(_confirmed(texts.join(cells, "doc_id"), size, percent), "links")
-
+    cells = members.select("set_id", "doc_id", "group", F.explode(
+        F.when((F.col("blocks") > 1) & anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(deal))).alias("block"))
+    links = _confirmed(docs, cells.select("set_id", "doc_id", F.xxhash64("group", "block").alias("cell"),
+                                          F.lit(True).alias("first")), size, percent)
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
     parts = connected_components(links)
-    large = large.join(parts.withColumnRenamed("root", "part"), large.set_id == parts.id, "left").select(
-        "set_id", "doc_id", "root", "blocks", F.coalesce("part", "set_id").alias("part"))
-    tally = large.groupBy("root", "part").agg(F.count("*").alias("held"))
-    main = tally.groupBy("root").agg(F.max_by("part", "held").alias("main"), F.sum("held").alias("n"),
-                                     F.max("held").alias("most"))
-    main = main.where("n > most").withColumn("rest_blocks", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int"))
-    large = written(large.join(main, "root"), "large-clusters")
+    large = large.join(parts.select(F.col("id").alias("set_id"), F.col("root").alias("part")), "set_id", "left").withColumn(
+        "part", F.coalesce("part", "set_id"))
+    tally = large.groupBy("group", "part").agg(F.count("*").alias("held"))
+    main = tally.groupBy("group").agg(F.max_by("part", F.struct("held", "part")).alias("main"),
+                                      (F.sum("held") - F.max("held")).alias("rest")).where("rest > 0")
+    large = written(large.join(main, "group").withColumn("rests", F.ceil(F.col("rest") / BLOCK).cast("int")), "large-clusters")
     if large.isEmpty():
         return links
-    # Each member's block meets each block of those outside the main component.
-    deal_rest = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("rest_blocks")).cast("int")
-    as_any = large.select("set_id", "doc_id", "root", deal.alias("block"),
-                          F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest"))
-    as_rest = large.where("part <> main").select("set_id", "doc_id", "root", F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), deal_rest.alias("rest"))
-    cells = as_any.union(as_rest).select(
-        "set_id", "doc_id", F.xxhash64("root", "block", "rest").alias("cell")).distinct()
-    return links.union(written(_confirmed(texts.join(cells, "doc_id"), size, percent), "links"))
+    # Each block of the group meets each block of those outside its main component.
+    any_block = large.select("set_id", "doc_id", "group", deal.alias("block"),
+                             F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("rest"), F.lit(False).alias("first"))
+    own = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("rests")).cast("int")
+    rest_block = large.where("part <> main").select(
+        "set_id", "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own.alias("rest"),
+        F.lit(True).alias("first"))
+    cells = any_block.union(rest_block).groupBy(
+        "set_id", "doc_id", F.xxhash64("group", "block", "rest").alias("cell")).agg(F.max("first").alias("first"))
+    return links.union(_confirmed(docs, cells, size, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -201,13 +224,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = written(docs.mapInArrow(_sign(size), "doc_id long, n_shingles long, set_id long, keys array<long>"),
                      "signatures")
     full = signed.where("set_id is not null")
-    sets = written(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")),
-                   "sets")
+    sets = written(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
+                                              F.any_value("keys").alias("keys")), "sets")
     keys = sets.select("set_id", F.explode("keys").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     shared = keys.join(buckets.select("key", "low"), "key").where("set_id <> low").select("set_id", "low").distinct()
     clusters = connected_components(shared, "set_id", "low")
-    members = sets.select("set_id", "doc_id").join(clusters.withColumnRenamed("id", "set_id"), "set_id")
+    members = sets.select("set_id", "doc_id", "n_shingles").join(clusters.withColumnRenamed("id", "set_id"), "set_id")
     linked = connected_components(_links(docs, members, size, percent)).withColumnRenamed("id", "set_id")
     owned = written(sets.select("set_id", "doc_id").join(linked, "set_id", "left")
                     .withColumn("root", F.coalesce("root", "set_id")), "roots")

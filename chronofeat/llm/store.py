@@ -18,12 +18,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# So many ids (about 50 MB in memory) are sent to every executor; more are joined by a shuffle.
+# Tables of ids of up to so many rows (about 50 MB in memory) are sent to every executor; larger ones are shuffled.
 MAX_BROADCAST_IDS = 1_000_000
 
 
+def sendable(ids: DataFrame, name: str = "ids") -> DataFrame:
+    """A narrow table, written, and marked for broadcast if it is small enough; so texts it is joined with can stay put."""
+    ids = written(ids, name)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id isn't in ``ids``; rows without an id stay."""
-    ids = written(ids.select("doc_id").distinct(), "ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_anti").select(
+    return docs.join(sendable(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(
         [F.col(f"`{c}`") for c in docs.columns])

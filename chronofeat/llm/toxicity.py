@@ -23,15 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronofeat.llm.store import written
+from chronofeat.llm.store import sendable, written
 from chronofeat.llm.words import NOT_ALPHANUMERIC, Words, hash_words, mix, prefix_hashes, text_blocks
 
 FOLDS, CALIBRATION_FOLD, HELD_OUT_FOLD = 4, 3, 2
 DISCOUNT = 0.75
 STEPS = (2, 4, 6, 8, 10)
 MARGIN = 1.0
-# Labels of up to so many texts are sent to every executor (about 50 MB); more are joined by a shuffle.
-MAX_BROADCAST_LABELS = 1_000_000
 _FLUSH = 4_000_000
 
 
@@ -165,9 +163,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, min_share: float = 1e-3,
     docs = docs.select("doc_id", "text")
     labels = labels.select("doc_id", F.col("toxic").cast("long")).where(
         (fold(F.col("doc_id")) != HELD_OUT_FOLD) & F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
+    labels = sendable(labels, "labels")
     n_labels = labels.count()
-    if n_labels <= MAX_BROADCAST_LABELS:
-        labels = F.broadcast(labels)
     labelled = docs.where(fold(F.col("doc_id")) != HELD_OUT_FOLD).join(labels, "doc_id")
     model = docs.sparkSession.sparkContext.broadcast(
         fit_models(labelled.where(fold(F.col("doc_id")) != CALIBRATION_FOLD), min_share))
