@@ -49,6 +49,12 @@ class GridAnchor:
         w = self.windows
         return F.lit(w.window_days * MICROS_PER_DAY) + k.cast("long") * F.lit(w.step_days * MICROS_PER_DAY)
 
+    def until(self, last: datetime) -> GridAnchor:
+        """The same grid up to the cutoff at or before ``last``."""
+        step = self.windows.step_days * MICROS_PER_DAY
+        past = self.offset(ts_literal(last.isoformat(sep=" "))) - F.lit(self.windows.window_days * MICROS_PER_DAY)
+        return GridAnchor(self.t0, floor_div(past, step), self.windows)
+
     def offset(self, ts: Column) -> Column:
         """Microseconds from ``t0`` to ``ts``, computed once per line."""
         return micros_between(self.t0, ts)

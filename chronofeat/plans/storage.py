@@ -8,6 +8,8 @@ by snapshot date.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,7 @@ def table_paths(root: str) -> dict[str, str]:
 
 
 def write_feature_tables(rfm: DataFrame, behavior: DataFrame, root: str, dynamic: bool = False) -> None:
-    """Store RFM rows and behaviour rows (customers with orders) as the two feature tables.
-
-    Each table is its own job over its own aggregation, so nothing is
-    computed twice and nothing needs caching between the writes.
-    """
+    """Store RFM rows and behaviour rows (customers with orders) as the two feature tables."""
     paths = table_paths(root)
     store.write_snapshot_table(rfm, RFM_VIEW, paths[RFM_TABLE], dynamic=dynamic)
     store.write_snapshot_table(behavior, BEHAVIOR_VIEW, paths[BEHAVIOR_TABLE], dynamic=dynamic)
@@ -55,18 +53,37 @@ def read_features(spark: SparkSession, root: str) -> DataFrame:
     return features.combine_features(rfm, behavior).select(*FEATURE_COLUMNS)
 
 
-def backfill(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS) -> None:
-    """Compute both feature tables at every grid cutoff and replace the stored tables completely."""
-    wl = features.windowed_lines(cleaned, windows)
-    write_feature_tables(features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned)),
-                         features.behavior_from_windowed(wl), root)
+def backfill(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS, origin: str | None = None) -> None:
+    """Compute both feature tables at every grid cutoff and replace the stored tables completely.
+
+    Both tables come from one computation, written once. The commit log is
+    cleared first and lists all cutoffs at the end, so a backfill that stops
+    half-way leaves no cutoff that counts as stored. ``origin`` fixes the
+    grid; without it the grid starts at the log's first line.
+    """
+    spark, commits = cleaned.sparkSession, table_paths(root)["commits"]
+    store.clear_commits(spark, commits)
+    anchor = grid.grid_anchor(cleaned, windows, origin=origin)
+    both = materialize(features.snapshot_features(features.windowed_lines(cleaned, windows, anchor),
+                                                  features.customer_first_purchase(cleaned)))
+    write_feature_tables(*split_features(both), root)
+    cutoffs = [r["cutoff"] for r in grid.rolling_cutoffs(cleaned, windows, anchor=anchor).collect()]
+    if cutoffs:
+        store.record_commit(spark, commits, *cutoffs)
+
+
+def split_features(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """RFM rows (customers with a purchase) and behaviour rows (customers with an order)."""
+    return (both.where(F.col("recency_days").isNotNull()).select("customer_id", "event_timestamp", *RFM_VIEW.feature_names),
+            both.where(F.col("avg_order_value").isNotNull()).select(
+                "customer_id", "event_timestamp", *BEHAVIOR_VIEW.feature_names))
 
 
 def feature_backfill(spark: SparkSession, data_dir: str, root: str | None = None,
-                     windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+                     windows: Windows = DEFAULT_WINDOWS, origin: str | None = None) -> DataFrame:
     """Write the RFM and behaviour tables for every grid cutoff and return the stored rows."""
     root = root or new_run_dir(spark, "feature-store")
-    backfill(cleaned_lines(spark, data_dir), root, windows)
+    backfill(cleaned_lines(spark, data_dir), root, windows, origin)
     return read_features(spark, root)
 
 
@@ -79,14 +96,19 @@ def sink_partitioned(spark: SparkSession, data_dir: str, path: str | None = None
     return store.read_partitioned(spark, path, RFM_VIEW.declared_schema())
 
 
-def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows: Windows = DEFAULT_WINDOWS) -> None:
+def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows: Windows = DEFAULT_WINDOWS,
+                  origin: str | None = None, last_cutoff: datetime | None = None) -> None:
     """Recompute the stored snapshots of the grid cutoffs dated within ``[start, end]`` only.
 
     The grid still spans the whole log. Only lines that can reach those
     cutoffs are read (a filter pushed to the scan), and dynamic partition
-    overwrite replaces just those dates; running it again changes nothing.
+    overwrite replaces just those dates, with nothing where no rows are left;
+    running it again changes nothing. ``last_cutoff`` extends the grid to a
+    cutoff whose label horizon isn't over yet.
     """
-    anchor = grid.grid_anchor(cleaned, windows)
+    anchor = grid.grid_anchor(cleaned, windows, origin=origin)
+    if last_cutoff is not None:
+        anchor = anchor.until(last_cutoff)
     lo = ts_literal(f"{start} 00:00:00")
     hi = add_micros(ts_literal(f"{end} 00:00:00"), MICROS_PER_DAY)
     reach = cleaned.where((F.col("invoice_ts") >= add_micros(lo, -windows.window_days * MICROS_PER_DAY))
@@ -94,12 +116,15 @@ def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows:
     in_range = (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi)
     wl = features.Windowed(grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).where(in_range),
                            anchor.cutoff)
-    write_feature_tables(features.rfm_from_windowed(wl, features.customer_first_purchase(cleaned)),
-                         features.behavior_from_windowed(wl), root, dynamic=True)
+    rfm, behavior = split_features(materialize(features.snapshot_features(wl, features.customer_first_purchase(cleaned))))
+    paths, spark = table_paths(root), cleaned.sparkSession
+    write_feature_tables(rfm.unionByName(store.emptied_dates(spark, RFM_VIEW, paths[RFM_TABLE], start, end)),
+                         behavior.unionByName(store.emptied_dates(spark, BEHAVIOR_VIEW, paths[BEHAVIOR_TABLE], start, end)),
+                         root, dynamic=True)
 
 
 def materialize_range(spark: SparkSession, data_dir: str, start: str = "2022-01-01", end: str = "2022-06-30",
-                      root: str | None = None, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+                      root: str | None = None, windows: Windows = DEFAULT_WINDOWS, origin: str | None = None) -> DataFrame:
     """Refresh the stored cutoffs dated in ``[start, end]`` and return the stored rows of that range.
 
     Without a store, a fresh one is first filled by a full backfill, so the
@@ -108,8 +133,8 @@ def materialize_range(spark: SparkSession, data_dir: str, start: str = "2022-01-
     cleaned = cleaned_lines(spark, data_dir)
     if root is None:
         root = new_run_dir(spark, "feature-store")
-        backfill(cleaned, root, windows)
-    refresh_range(cleaned, root, start, end, windows)
+        backfill(cleaned, root, windows, origin)
+    refresh_range(cleaned, root, start, end, windows, origin)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     out = read_features(spark, root)
     return out.where((F.to_date("event_timestamp") >= lo) & (F.to_date("event_timestamp") <= hi))
@@ -136,7 +161,7 @@ def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows
 
 
 def extend_snapshots(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS,
-                     max_cutoffs: int | None = None) -> int:
+                     max_cutoffs: int | None = None, origin: str | None = None) -> int:
     """Store grid cutoffs one at a time until all are stored; return how many were stored now.
 
     A cutoff counts as stored once it is in the commit log. ``max_cutoffs``
@@ -144,7 +169,7 @@ def extend_snapshots(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_W
     """
     spark = cleaned.sparkSession
     done = {r[0] for r in store.committed_cutoffs(spark, table_paths(root)["commits"]).collect()}
-    todo = [r["cutoff"] for r in grid.rolling_cutoffs(cleaned, windows).orderBy("cutoff").collect()
+    todo = [r["cutoff"] for r in grid.rolling_cutoffs(cleaned, windows, anchor=grid.grid_anchor(cleaned, windows, origin=origin)).orderBy("cutoff").collect()
             if r["cutoff"] not in done]
     if max_cutoffs is not None:
         todo = todo[:max_cutoffs]
@@ -158,7 +183,8 @@ def read_committed_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_backfill(spark: SparkSession, data_dir: str, root: str | None = None,
-                         windows: Windows = DEFAULT_WINDOWS, cutoffs_per_run: int | None = None) -> DataFrame:
+                         windows: Windows = DEFAULT_WINDOWS, cutoffs_per_run: int | None = None,
+                         origin: str | None = None) -> DataFrame:
     """Extend the stored snapshots cutoff by cutoff until every grid cutoff is stored.
 
     ``cutoffs_per_run`` limits each run, as if the job were stopped and
@@ -166,7 +192,7 @@ def incremental_backfill(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = root or new_run_dir(spark, "feature-store")
     cleaned = cleaned_lines(spark, data_dir)
-    while extend_snapshots(cleaned, root, windows, max_cutoffs=cutoffs_per_run):
+    while extend_snapshots(cleaned, root, windows, max_cutoffs=cutoffs_per_run, origin=origin):
         if cutoffs_per_run is None:
             break
     return read_committed_features(spark, root)

@@ -17,18 +17,17 @@ from chronofeat.operators.views import FeatureView, with_declared_types
 SNAPSHOT_DATE = "snapshot_date"
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, files_per_date: int = 4) -> None:
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write ``df`` partitioned by the calendar date of ``event_timestamp``.
 
-    Rows are first spread over ``files_per_date`` tasks per date (by a hash
-    of the customer), so each date gets a few large files instead of one
-    small file from every upstream task. With ``dynamic`` only the dates
-    present in ``df`` are replaced; otherwise the whole table is replaced.
+    Rows are first rebalanced by date: adaptive execution splits a large
+    date over as many tasks as its size asks for and merges small ones, so
+    files have a good size whatever the number of customers. With
+    ``dynamic`` only the dates present in ``df`` are replaced; otherwise the
+    whole table is replaced.
     """
     out = df.withColumn(SNAPSHOT_DATE, F.to_date("event_timestamp"))
-    spread = F.pmod(F.xxhash64("customer_id"), F.lit(files_per_date))
-    out = out.repartition(SNAPSHOT_DATE, spread)
-    (out.write.mode("overwrite")
+    (out.hint("rebalance", SNAPSHOT_DATE).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(SNAPSHOT_DATE)
         .parquet(path))
@@ -46,8 +45,28 @@ def write_snapshot_table(df: DataFrame, view: FeatureView, path: str, dynamic: b
 
 
 def read_snapshot_table(spark: SparkSession, view: FeatureView, path: str) -> DataFrame:
-    """A stored feature view's rows (without the partition column)."""
-    return read_partitioned(spark, path, view.declared_schema()).drop(SNAPSHOT_DATE)
+    """A stored feature view's rows (without the partition column).
+
+    A row without a customer marks a date whose rows are all gone (see ``emptied_dates``).
+    """
+    rows = read_partitioned(spark, path, view.declared_schema())
+    return rows.where(F.col(view.entity_key).isNotNull()).drop(SNAPSHOT_DATE)
+
+
+def emptied_dates(spark: SparkSession, view: FeatureView, path: str, start: str, end: str) -> DataFrame:
+    """One row without a customer for every stored date in ``[start, end]``.
+
+    Written along with new rows it makes a dynamic overwrite replace each of
+    these dates, also those that have no new rows.
+    """
+    stored = read_partitioned(spark, path, view.declared_schema()).where(
+        F.col(SNAPSHOT_DATE).between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(SNAPSHOT_DATE).distinct()
+    dates = [r[0].isoformat() for r in stored.collect()]  # one a cutoff
+    schema = view.declared_schema()
+    marked = spark.range(1).select(F.explode(F.array(*map(F.lit, dates)).cast("array<string>")).alias("date"))
+    return marked.select(*[
+        F.col("date").cast("timestamp_ntz").alias(f.name) if f.name == view.timestamp_field
+        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 COMMIT_SCHEMA = T.StructType([T.StructField("event_timestamp", T.TimestampNTZType())])
@@ -63,6 +82,11 @@ def committed_cutoffs(spark: SparkSession, log_path: str) -> DataFrame:
         raise
 
 
-def record_commit(spark: SparkSession, log_path: str, cutoff_ts) -> None:
-    """Append one cutoff to the commit log; the append is one atomic file commit."""
-    spark.createDataFrame([(cutoff_ts,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+def record_commit(spark: SparkSession, log_path: str, *cutoffs) -> None:
+    """Append cutoffs to the commit log; the append is one atomic file commit."""
+    spark.createDataFrame([(c,) for c in cutoffs], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def clear_commits(spark: SparkSession, log_path: str) -> None:
+    """Replace the commit log by an empty one."""
+    spark.createDataFrame([], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(log_path)

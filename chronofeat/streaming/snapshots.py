@@ -5,7 +5,8 @@ partition per batch id, so a replayed batch replaces itself). The stream's
 progress is the greatest invoice time landed; a grid cutoff ``C`` is due
 once that time passes ``C`` by the lateness allowance. Each due cutoff not
 yet in the commit log is computed from the landed lines and stored, cutoff
-by cutoff, exactly as the resumable backfill stores it.
+by cutoff, exactly as the resumable backfill stores it. Stored cutoffs that
+a batch's late lines lie before are computed again in one job.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def due_cutoffs(origin: datetime, landed_until: datetime | None, windows: Window
 
 def start_snapshot_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint_path: str, origin: str,
                           windows: Windows = DEFAULT_WINDOWS, lateness_days: float = 7,
-                          files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream; snapshots land in ``root`` as the feature tables with their commit log."""
     landed = f"{root.rstrip('/')}/landed_lines"
     progress = f"{root.rstrip('/')}/_progress"
@@ -54,6 +55,12 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, root: str, chec
         until = spark.read.parquet(progress).agg(F.max("until")).collect()[0][0]
         cleaned = spark.read.parquet(landed).drop("batch_id")
         done = {r[0] for r in store.committed_cutoffs(spark, storage.table_paths(root)["commits"]).collect()}
+        earliest = spark.read.parquet(f"{landed}/batch_id={batch_id}").agg(F.min("invoice_ts")).first()[0]
+        # A late line changes the windows that hold it, and a first purchase all later tenures.
+        touched = [c for c in done if earliest is not None and c > earliest]
+        if touched:
+            storage.refresh_range(cleaned, root, min(touched).date().isoformat(), max(touched).date().isoformat(), windows,
+                                  origin=origin, last_cutoff=max(touched))
         todo = [c for c in due_cutoffs(t0, until, windows, timedelta(days=lateness_days)) if c not in done]
         if todo:
             storage.store_cutoffs(cleaned, root, todo, windows)

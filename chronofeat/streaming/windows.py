@@ -98,7 +98,7 @@ def start_window_stream(aggregated: DataFrame, log_path: str, checkpoint_path: s
 
 def start_interaction_windows(spark: SparkSession, landing_dir: str, log_path: str, checkpoint_path: str,
                               length_days: int = 90, slide_days: int = 30, lateness: str = "3 days",
-                              origin: str = DEFAULT_ORIGIN, files_per_batch: int | None = 1,
+                              origin: str = DEFAULT_ORIGIN, files_per_batch: int | None = None,
                               compact_every: int = 20) -> StreamingQuery:
     """Per customer and window: events, and sum and mean of their amount (redeliveries count)."""
     reader = spark.readStream.schema(INTERACTIONS)
@@ -112,7 +112,7 @@ def start_interaction_windows(spark: SparkSession, landing_dir: str, log_path: s
 
 def start_revenue_windows(spark: SparkSession, landing_dir: str, log_path: str, checkpoint_path: str,
                           length_days: int = 90, slide_days: int = 30, lateness: str = "7 days",
-                          origin: str = DEFAULT_ORIGIN, files_per_batch: int | None = 1,
+                          origin: str = DEFAULT_ORIGIN, files_per_batch: int | None = None,
                           compact_every: int = 20) -> StreamingQuery:
     """Per customer and window: purchase lines and their revenue, cleaned as in batch."""
     reader = spark.readStream.schema(INVOICE_LINES)
