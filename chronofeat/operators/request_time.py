@@ -11,9 +11,10 @@ per customer, which a busy customer makes explode. Instead every sum over
   the customer is active when that purchase is at or after C - W;
 * frequency = N(C) - N(C - W) - G, where N counts invoice occurrences
   (distinct invoice and time) before t, and G counts occurrences in the
-  window whose previous occurrence of the same invoice is also in it. Only
-  such repeats are copied (to the request days that can count them) and
-  joined to requests.
+  window whose previous occurrence of the same invoice is also in it. Of
+  repeats less than W apart, let S(t) be those whose later time lies before
+  t and Q(t) those whose earlier time does. One that began before C - W has
+  ended before C, so G = S(C) - Q(C - W): two more running totals.
 """
 
 from __future__ import annotations
@@ -50,43 +51,39 @@ def rfm_at_requests(cleaned: DataFrame, pairs: DataFrame, window_days: int = 90)
     per_ts_occ = occurrences.groupBy("customer_id", F.col("invoice_ts").alias("ts")).agg(F.count(F.lit(1)).alias("occ"))
     per_ts_rev = p.groupBy("customer_id", F.col("invoice_ts").alias("ts")).agg(
         F.coalesce(F.sum(F.col("revenue").cast(MONEY)), F.lit(0).cast(MONEY)).alias("rev"))
-    events = per_ts_rev.join(per_ts_occ, ["customer_id", "ts"], "left").select(
-        "customer_id", "ts", "rev", F.coalesce(F.col("occ"), F.lit(0)).alias("occ"))
+    lookback = -window_days * MICROS_PER_DAY
+    same_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("invoice_ts")
+    repeats = occurrences.select("customer_id", F.col("invoice_ts").alias("later"),
+                                 F.lag("invoice_ts").over(same_invoice).alias("earlier"))
+    repeats = repeats.where(F.col("later") < add_micros(F.col("earlier"), -lookback))
+    ends = repeats.select("customer_id", F.explode(F.array(
+        F.struct(F.col("later").alias("ts"), F.lit(1).alias("ended"), F.lit(0).alias("begun")),
+        F.struct(F.col("earlier").alias("ts"), F.lit(0).alias("ended"), F.lit(1).alias("begun")))).alias("end"))
+    per_ts_ends = ends.groupBy("customer_id", F.col("end.ts").alias("ts")).agg(
+        F.sum("end.ended").alias("ended"), F.sum("end.begun").alias("begun"))
+    counts = ["occ", "ended", "begun"]
+    events = per_ts_rev.join(per_ts_occ, ["customer_id", "ts"], "left").join(per_ts_ends, ["customer_id", "ts"], "left").select(
+        "customer_id", "ts", "rev", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
     # The running totals feed two as-of lookups; write them once.
-    totals = materialize(_running_totals(events, ["rev", "occ"]))
+    totals = materialize(_running_totals(events, ["rev", *counts]))
 
-    lookback = -window_days * MICROS_PER_DAY
     spine = pairs.select("customer_id", "request_ts").withColumn("_from", add_micros(F.col("request_ts"), lookback))
-    at_c = AsOfView(totals, ("customer_id",), "ts", ("ts", "cum_rev", "cum_occ"), name="at_c",
-                    feature_names=("_last_ts", "_rev_c", "_occ_c"))
+    at_c = AsOfView(totals, ("customer_id",), "ts", ("ts", "cum_rev", "cum_occ", "cum_ended"), name="at_c",
+                    feature_names=("_last_ts", "_rev_c", "_occ_c", "_ended_c"))
     joined = asof_join_views(spine, ["customer_id"], "request_ts", [at_c], strict=True)
     active = joined.where(F.col("_last_ts") >= F.col("_from"))
-    at_from = AsOfView(totals, ("customer_id",), "ts", ("cum_rev", "cum_occ"), name="at_from",
-                       feature_names=("_rev_from", "_occ_from"))
-    # The matched rows feed the output and the repeat join; write them once.
-    joined = materialize(asof_join_views(active, ["customer_id"], "_from", [at_from], strict=True))
-
-    # Repeats: occurrences whose previous occurrence of the same invoice is known. A repeat
-    # counts for requests with C - W <= prev and ts < C, i.e. C in (ts, prev + W]; it is copied to
-    # those request days (only when ts - prev < W), and requests join by their own day uncopied.
-    same_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("invoice_ts")
-    repeats = occurrences.select("customer_id", "invoice_ts", F.lag("invoice_ts").over(same_invoice).alias("prev_ts")) \
-        .where(F.col("prev_ts").isNotNull())
-    reach = add_micros(F.col("prev_ts"), -lookback)
-    repeats = repeats.where(F.col("invoice_ts") < reach).withColumn(
-        "_day", F.explode(F.sequence(F.to_date("invoice_ts"), F.to_date(reach))))
-    req_days = joined.select("customer_id", "request_ts", "_from").withColumn("_day", F.to_date("request_ts"))
-    repeat_counts = req_days.join(repeats, ["customer_id", "_day"]).where(
-        (F.col("prev_ts") >= F.col("_from")) & (F.col("invoice_ts") < F.col("request_ts"))
-    ).groupBy("customer_id", "request_ts").agg(F.count(F.lit(1)).alias("_repeats"))
+    at_from = AsOfView(totals, ("customer_id",), "ts", ("cum_rev", "cum_occ", "cum_begun"), name="at_from",
+                       feature_names=("_rev_from", "_occ_from", "_begun_from"))
+    joined = asof_join_views(active, ["customer_id"], "_from", [at_from], strict=True)
 
     first = customer_first_purchase(cleaned).select("customer_id", "first_purchase_ts")
-    out = joined.join(repeat_counts, ["customer_id", "request_ts"], "left").join(first, "customer_id", "left")
+    out = joined.join(first, "customer_id", "left")
     zero_rev = F.lit(0).cast(MONEY)
     return out.select(
         "customer_id", "request_ts",
         elapsed_days(F.col("_last_ts"), F.col("request_ts")).alias("recency_days"),
-        (F.col("_occ_c") - F.coalesce(F.col("_occ_from"), F.lit(0)) - F.coalesce(F.col("_repeats"), F.lit(0)))
+        (F.col("_occ_c") - F.coalesce(F.col("_occ_from"), F.lit(0))
+         - F.col("_ended_c") + F.coalesce(F.col("_begun_from"), F.lit(0)))
         .cast("long").alias("frequency"),
         (F.col("_rev_c") - F.coalesce(F.col("_rev_from"), zero_rev)).cast("double").alias("monetary"),
         elapsed_days(F.col("first_purchase_ts"), F.col("request_ts")).alias("tenure_days"),
