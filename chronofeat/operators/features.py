@@ -66,11 +66,11 @@ def _snapshot_aggregates(w: Windowed) -> DataFrame:
     1. Lines collapse to one row per invoice number (the null number is one
        group of its own): cancellation flag, revenue, units, first and last
        time.
-    2. Invoices are ordered within hour buckets; each order finds the
-       previous order of its bucket, and each bucket keeps partial sums.
-    3. A window over the bucket rows (at most one per hour of the lookback)
-       carries the previous bucket's last order into the bucket's first gap,
-       and the last aggregation adds everything up per customer and cutoff.
+    2. Invoices collapse to one row per calendar day with the day's first
+       and last order. Gaps count whole days, so those within a day are 0.
+    3. A window over the day rows (at most one per day of the lookback)
+       carries the previous day's last order into the day's first gap, and
+       the last aggregation adds everything up per customer and cutoff.
 
     No step sorts a whole customer in one task, and the line-level data is
     shuffled once.
@@ -83,14 +83,10 @@ def _snapshot_aggregates(w: Windowed) -> DataFrame:
         F.max("invoice_ts").alias("_last_ts"),
     )
     is_order = F.col("invoice_no").isNotNull() & ~F.col("_cancel")
-    inv = inv.withColumn("_order", is_order).withColumn("_day", sort_bucket(F.col("_first_ts")))
-    in_day = (Window.partitionBy(*GROUP, "_day").orderBy("_first_ts", "invoice_no")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    inv = inv.withColumn("_prev", F.last(F.when(F.col("_order"), F.col("_first_ts")), ignorenulls=True).over(in_day))
+    inv = inv.withColumn("_order", is_order).withColumn("_day", F.to_date("_first_ts"))
     order_ts = F.when(F.col("_order"), F.col("_first_ts"))
     buy = ~F.col("_cancel")
     days = inv.groupBy(*GROUP, "_day").agg(
-        F.sum(F.when(F.col("_order"), elapsed_days(F.col("_prev"), F.col("_first_ts")))).alias("_gap_in"),
         F.min(order_ts).alias("_day_first_order"),
         F.max(order_ts).alias("_day_last_order"),
         F.count_if(F.col("_order")).alias("_orders"),
@@ -114,7 +110,7 @@ def _snapshot_aggregates(w: Windowed) -> DataFrame:
         F.sum("_order_qty").alias("_order_qty"),
         F.sum("_invoices").alias("_invoices"),
         F.sum("_cancelled").alias("_cancelled"),
-        (F.coalesce(F.sum("_gap_in"), F.lit(0)) + F.coalesce(F.sum(cross), F.lit(0))).alias("_gap_sum"),
+        F.coalesce(F.sum(cross), F.lit(0)).alias("_gap_sum"),
     )
 
 
@@ -275,13 +271,14 @@ def rfm_features_dense(cleaned: DataFrame, windows: Windows) -> DataFrame:
     return rfm_from_windowed(Windowed(assign_cutoffs(reduced, anchor), anchor.cutoff), customer_first_purchase(cleaned))
 
 
-def approx_unique_products(w: Windowed, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog count of distinct products per customer and cutoff with an order in the window.
+def approx_unique_products(w: Windowed, precision: int = 12) -> DataFrame:
+    """Sketched (HyperLogLog) count of distinct products per customer and cutoff with an order in the window.
 
     One aggregation with sketches instead of the exact distinct count's
-    extra shuffle of every (customer, cutoff, product) triple.
+    extra shuffle of every (customer, cutoff, product) triple. A sketch of
+    few products lists them and stays small.
     """
     return w.finish(purchases(w.lines).groupBy(*GROUP).agg(
-        F.approx_count_distinct("stock_code", rsd).alias("n_unique_products_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("stock_code", precision)), F.lit(0)).alias("n_unique_products_approx"),
         F.count_if(F.col("invoice_no").isNotNull()).alias("_orders"),
     ).where(F.col("_orders") > 0).select(*GROUP, F.col("n_unique_products_approx").cast("long")))

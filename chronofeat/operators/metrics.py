@@ -135,13 +135,17 @@ def roc_auc(scored: DataFrame, group: list[str], buckets: int = 65536) -> DataFr
     )
 
 
-def binned_roc_auc(scored: DataFrame, group: list[str], bins: int = 10000) -> DataFrame:
-    """ROC AUC per group from a histogram of ``bins`` score thresholds, for very large scored sets.
+def binned_roc_auc(scored: DataFrame, group: list[str], bins_per_unit: int = 5000) -> DataFrame:
+    """ROC AUC per group from a histogram over a bounded number of score thresholds, for very large scored sets.
 
-    Pairs inside one bin count one half, so the error is at most the share of
+    Thresholds lie at equal steps of the score's log-odds, so scores of rare
+    events, all close to 0, are told apart as well as others. Pairs inside
+    one bin count one half, so the error is at most the share of
     positive/negative pairs sharing a bin. Groups lacking a class are left out.
     """
-    rows = counted(scored).withColumn("_bin", unit_buckets(bins)(F.col(SCORE)))
+    tiny = 1e-15
+    score = F.least(F.greatest(F.col(SCORE).cast("double"), F.lit(tiny)), F.lit(1 - tiny))
+    rows = counted(scored).withColumn("_bin", F.floor(F.log(score / (1 - score)) * bins_per_unit))
     hist = rows.groupBy(*group, "_bin").agg(
         F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"))
     sums = prefix_sums(hist, group, "_bin", {"p": F.col("pos"), "q": F.col("neg")}, lambda b: F.floor(b / 64).cast("long"))

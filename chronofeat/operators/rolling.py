@@ -75,16 +75,17 @@ def delivered_once(events: DataFrame, id_col: str = "event_id", received_col: st
     ).select("_e.*")
 
 
-def interaction_windows(events: DataFrame, anchor: GridAnchor, lookback_days: int) -> DataFrame:
-    """Deduplicated customer events assigned to the invoice grid's cutoffs by event time."""
-    return assign_cutoffs(delivered_once(events), anchor, ts_col="event_ts", lookback_days=lookback_days)
+def interaction_windows(events: DataFrame, anchor: GridAnchor, lookback_days: int, *columns: str) -> DataFrame:
+    """Deduplicated customer events, with the ``columns`` needed, assigned to the invoice grid's cutoffs by event time."""
+    needed = events.select("event_id", "customer_id", "event_ts", "received_ts", *columns)
+    return assign_cutoffs(delivered_once(needed), anchor, ts_col="event_ts", lookback_days=lookback_days)
 
 
 def interaction_rolling_counts(events: DataFrame, cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS,
                                spans=SPANS) -> DataFrame:
     """Per customer and grid cutoff: events, distinct sessions and summed amount over each span."""
     anchor = grid_anchor(cleaned, windows)
-    a = interaction_windows(events, anchor, max(spans))
+    a = interaction_windows(events, anchor, max(spans), "session_id", "amount")
     per_session = a.groupBy("customer_id", "cutoff_index", "session_id").agg(
         F.max("_u").alias("_last_u"),
         *[F.count_if(_in_window(anchor, "_u", w)).alias(f"_n{w}") for w in spans],
@@ -101,7 +102,7 @@ def decayed_activity(events: DataFrame, cleaned: DataFrame, windows: Windows = D
                      window_days: int = 90, half_life_days: float = 14.0) -> DataFrame:
     """Per customer and grid cutoff: event counts by type and totals weighted by ``0.5 ** (age / half_life)``."""
     anchor = grid_anchor(cleaned, windows)
-    a = interaction_windows(events, anchor, window_days)
+    a = interaction_windows(events, anchor, window_days, "event_type", "amount")
     kind = F.lower(F.trim(F.col("event_type")))
     age_days = (anchor.cutoff_offset(F.col("cutoff_index")) - F.col("_u")) / F.lit(float(MICROS_PER_DAY))
     weight = F.pow(F.lit(0.5), age_days / F.lit(half_life_days))
