@@ -21,6 +21,7 @@ DEFAULT_AS_OF = "2022-12-31 00:00:00"
 
 def loyalty_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty snapshots checked against the declaration, with the tie-break column kept."""
+    LOYALTY_VIEW.check_schema(spark.read.parquet(table_path(data_dir, "loyalty_snapshots")).schema)
     return LOYALTY_VIEW.conform(read_named(spark, data_dir, "loyalty_snapshots"), keep_tie_breaker=True)
 
 
@@ -154,7 +155,7 @@ def historical_features(spark: SparkSession, data_dir: str, windows: Windows = D
         RFM_VIEW.name: both.select("customer_id", "event_timestamp", *RFM_VIEW.feature_names),
         BEHAVIOR_VIEW.name: both.where(F.col("avg_order_value").isNotNull())
         .select("customer_id", "event_timestamp", *BEHAVIOR_VIEW.feature_names),
-        LOYALTY_VIEW.name: materialize(loyalty_view_rows(spark, data_dir)),
+        LOYALTY_VIEW.name: loyalty_view_rows(spark, data_dir),
     }
     return retrieve_features(_requests(spark, data_dir), "request_ts", refs, tables)
 
