@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from chronofeat.llm.words import WHITE_SPACE, hash_words
 
-MAX_KNOWN_WORDS = 3_000_000
+MAX_KNOWN_WORDS = 2_000_000
 
 
 class _Letters(dict):
@@ -52,7 +52,6 @@ class WordEncoder:
         self.at = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
-        self.pieces: dict[str, tuple[int, ...]] = {"": ()}
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """The ids of a text without white space."""
@@ -66,10 +65,7 @@ class WordEncoder:
         return tuple(i for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word) for i in self._piece(piece))
 
     def _piece(self, piece: str) -> tuple[int, ...]:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self.pieces[piece] = tuple([t.id for t in self.tokenizer.model.tokenize(piece)])
-        return ids
+        return tuple([t.id for t in self.tokenizer.model.tokenize(piece)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts, and the pointer of each text into them."""

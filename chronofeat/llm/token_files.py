@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chronofeat.llm.encoding import word_encoder
 from chronofeat.llm.words import text_blocks
 
-SHARD_IDS = 1 << 21
+SHARD_IDS = 1 << 20
 ROUNDS, RULES_PER_ROUND, MIN_COUNT = 4, 4000, 32
 _BINS = 20
 
