@@ -202,6 +202,28 @@ def training_set(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_
     return assemble_training_set(materialize(labels.training_spine(cleaned, windows)), rfm, behavior)
 
 
+def label_leakage_check(spark: SparkSession, data_dir: str, checked: DataFrame | None = None,
+                        windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Rows of a training set (default: ``training_set``) whose features differ from those of earlier lines alone.
+
+    Every feature is computed anew from lines before the row's timestamp. A row leaks if one value
+    is null and the other isn't, or if they are apart by more than rounding; an honest set gives no rows.
+    """
+    checked = materialize(checked if checked is not None else training_set(spark, data_dir, windows))
+    keys = ["customer_id", "event_timestamp"]
+    both = materialize(features.all_features(cleaned_lines(spark, data_dir), windows))
+    honest = assemble_training_set(
+        checked.select(*keys).distinct(), both.select(*keys, *RFM_VIEW.feature_names),
+        both.where(F.col("avg_order_value").isNotNull()).select(*keys, *BEHAVIOR_VIEW.feature_names))
+    joined = checked.alias("c").join(honest.alias("h"), keys, "left")
+    leaks = F.lit(False)
+    for name in ALL_FEATURES:
+        a, b = F.col(f"c.{name}").cast("double"), F.col(f"h.{name}").cast("double")
+        apart = F.abs(a - b) > 1e-9 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        leaks = leaks | (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))
+    return joined.where(leaks).select(*[F.col(c) if c in keys else F.col(f"c.{c}") for c in checked.columns])
+
+
 TRAINING_SET_SQL = f"""
 WITH {SPINE_CTES},
 first_purchase AS (

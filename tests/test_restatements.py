@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from chronofeat.operators import features, grid, metrics, model
-from chronofeat.plans import labels, storage, training
+from chronofeat.plans import labels, retrieval, storage, training
 from chronofeat.plans.common import cleaned_lines
 from chronofeat.session import new_run_dir
 from tests.frames import assert_frames_equal
@@ -67,3 +67,15 @@ def test_model_jobs(spark, small):
     assert {r.customer_id for r in scored.collect()} == {r.customer_id for r in labels.scoring_spine(spark, small).collect()}
     assert sorted(spark.read.parquet(f"{root}/predictions").collect()) == sorted(scored.collect())
     assert scored.where("purchase_probability not between 0 and 1").isEmpty()
+
+
+def test_leaks_are_found(spark, small):
+    honest = retrieval.training_set(spark, small)
+    assert retrieval.label_leakage_check(spark, small, honest).isEmpty()
+    row = honest.orderBy("customer_id", "event_timestamp").first()
+    leaked = honest.withColumn("monetary", F.when(
+        (F.col("customer_id") == row.customer_id) & (F.col("event_timestamp") == row.event_timestamp), F.col("monetary") + 0.01)
+        .otherwise(F.col("monetary")))
+    found = retrieval.label_leakage_check(spark, small, leaked).collect()
+    assert [(r.customer_id, r.event_timestamp) for r in found] == [(row.customer_id, row.event_timestamp)]
+    assert found[0].asDict().keys() == row.asDict().keys()
