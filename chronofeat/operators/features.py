@@ -140,10 +140,14 @@ def _products(w: Windowed) -> DataFrame:
 
 
 def snapshot_features(w: Windowed, first_purchase: DataFrame) -> DataFrame:
-    """Both feature groups per customer with a lookback purchase (behaviour null without orders)."""
+    """Both feature groups per customer with a lookback purchase (behaviour null without orders).
+
+    ``first_purchase`` holds one row per customer, or one per customer and cutoff index.
+    """
     agg = _snapshot_aggregates(w).where(F.col("_buy_groups") > 0)
+    known_per = [c for c in GROUP if c in first_purchase.columns]
     joined = agg.join(_products(w), GROUP, "left").join(
-        first_purchase.select("customer_id", "first_purchase_ts"), "customer_id", "left")
+        first_purchase.select(*known_per, "first_purchase_ts"), known_per, "left")
     c = w.stamp(F.col("cutoff_index"))
     return joined.select("customer_id", c.alias("event_timestamp"), *_rfm_columns(c), *_behavior_columns())
 

@@ -59,6 +59,16 @@ class GridAnchor:
         """Microseconds from ``t0`` to ``ts``, computed once per line."""
         return micros_between(self.t0, ts)
 
+    def next_index(self, ts: Column, later_days: int = 0) -> Column:
+        """Index of the first cutoff after ``ts`` plus ``later_days``, also before or past the grid's ends."""
+        past_first = self.offset(ts) + F.lit((later_days - self.windows.window_days) * MICROS_PER_DAY)
+        return floor_div(past_first, self.windows.step_days * MICROS_PER_DAY) + 1
+
+    def lookback_span(self, ts: Column, lookback_days: int) -> tuple[Column, Column]:
+        """First and last index of the cutoffs whose lookback holds ``ts``; first > last where none does."""
+        return (F.greatest(self.next_index(ts), F.lit(0)),
+                F.least(self.next_index(ts, lookback_days) - 1, self.k_max))
+
 
 def grid_anchor(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ts_col: str = "invoice_ts",
                 origin: str | None = None) -> GridAnchor:

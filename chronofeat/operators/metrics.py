@@ -8,7 +8,7 @@ so they scale with the rows, not with a driver-side loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import DECISION_THRESHOLD
@@ -159,6 +159,25 @@ def binned_roc_auc(scored: DataFrame, group: list[str], bins_per_unit: int = 500
     )
 
 
+def purchase_lift(scored: DataFrame, group: list[str], parts: int = 10) -> DataFrame:
+    """Per group and score decile (1 holds the highest scores): buyers, purchase rate, lift and buyers reached so far.
+
+    A row's decile comes from the exact number of greater scores, so equal scores share one.
+    """
+    rows = scored.where(F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
+    sums = prefix_sums(rows, group, SCORE, {"n": F.lit(1), "buy": (F.col(LABEL) == 1).cast("long")}, unit_buckets())
+    above = F.col("n_total") - F.col("n_below") - F.col("n_eq")
+    deciles = sums.groupBy(*group, (F.floor(parts * above / F.col("n_total")) + 1).cast("int").alias("decile")).agg(
+        F.sum("n_eq").alias("n_rows"), F.sum("buy_eq").alias("buyers"),
+        F.max("n_total").alias("_n"), F.max("buy_total").alias("_buyers"))
+    so_far = Window.partitionBy(*group).orderBy("decile")  # at most one row a decile
+    rate, any_buyers = F.col("buyers") / F.col("n_rows"), F.col("_buyers") > 0
+    return deciles.select(
+        *group, "decile", "n_rows", "buyers", rate.alias("purchase_rate"),
+        F.when(any_buyers, rate / (F.col("_buyers") / F.col("_n"))).alias("lift"),
+        F.when(any_buyers, F.sum("buyers").over(so_far) / F.col("_buyers")).alias("buyers_reached"))
+
+
 def prediction_summary(scored: DataFrame, group: list[str]) -> DataFrame:
     """Rows, scored rows, distinct scored customers and predicted purchasers per group."""
     has = F.col(SCORE).isNotNull()

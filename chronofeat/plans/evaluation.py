@@ -164,3 +164,29 @@ SELECT g.model_version, g.event_timestamp, g.n, g.purchase_rate, g.accuracy,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN pairs.u / (n_pos * n_neg) END::DOUBLE AS roc_auc
 FROM g LEFT JOIN pairs USING (model_version, event_timestamp)
 """
+
+
+def purchase_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rate, lift and share of buyers reached per score decile of each model version."""
+    return metrics.purchase_lift(_scores(spark, data_dir), VERSION)
+
+
+PURCHASE_LIFT_SQL = """
+WITH ranked AS (
+  SELECT model_version, purchased, count(*) OVER (PARTITION BY model_version) AS n,
+         rank() OVER (PARTITION BY model_version ORDER BY purchase_probability DESC) - 1 AS above
+  FROM scored_outcomes WHERE purchase_probability IS NOT NULL AND NOT isnan(purchase_probability)),
+deciles AS (
+  SELECT model_version, (1 + 10 * above // n)::INTEGER AS decile, count(*) AS n_rows,
+         count(*) FILTER (WHERE purchased = 1) AS buyers
+  FROM ranked GROUP BY 1, 2),
+totals AS (
+  SELECT *, sum(buyers) OVER (PARTITION BY model_version) AS all_buyers,
+         sum(n_rows) OVER (PARTITION BY model_version) AS all_rows,
+         sum(buyers) OVER (PARTITION BY model_version ORDER BY decile) AS reached
+  FROM deciles)
+SELECT model_version, decile, n_rows, buyers, buyers / n_rows AS purchase_rate,
+       CASE WHEN all_buyers > 0 THEN (buyers / n_rows) / (all_buyers / all_rows) END AS lift,
+       CASE WHEN all_buyers > 0 THEN reached / all_buyers END AS buyers_reached
+FROM totals
+"""

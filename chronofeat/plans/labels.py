@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from chronofeat.config import DEFAULT_CUTOFF, DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import add_days, ts_literal
 from chronofeat.operators import features, labels
-from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
+from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines, grid_sql
 from chronofeat.session import materialize
 
 SPLITS = ("all", "train", "test")
 
+# Cutoffs every 15 days, each with a 30-day label horizon.
+EMBARGO_WINDOWS = Windows(step_days=15)
+
 
 def purchase_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
                     window_days: int = 90, horizon_days: int = 30) -> DataFrame:
@@ -109,6 +112,19 @@ FROM spine
 """
 
 
+def embargoed_split(spark: SparkSession, data_dir: str, windows: Windows = EMBARGO_WINDOWS) -> DataFrame:
+    """Split by time on a grid finer than the label horizon, without training rows whose horizon reaches the test cutoff."""
+    return split_by_time(materialize(training_spine(spark, data_dir, windows)), windows.horizon_days)
+
+
+EMBARGOED_SPLIT_SQL = f"""
+WITH {SPINE_CTES.replace(grid_sql(), grid_sql(step=EMBARGO_WINDOWS.step_days))},
+t AS (SELECT max(event_timestamp) AS last FROM spine)
+SELECT spine.*, CASE WHEN event_timestamp = last THEN 'test' ELSE 'train' END AS split
+FROM spine, t WHERE event_timestamp = last OR event_timestamp + INTERVAL 30 DAY <= last
+"""
+
+
 def summarize_split(split_rows: DataFrame) -> DataFrame:
     """Row count, distinct cutoffs, purchase rate and cutoff range overall and per split (always 3 rows)."""
     spark = split_rows.sparkSession

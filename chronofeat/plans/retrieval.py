@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.config import ALL_FEATURES, DEFAULT_WINDOWS, Windows
+from chronofeat.functions.compare import values_differ
 from chronofeat.functions.time import ts_literal
 from chronofeat.operators import asof, features, labels
 from chronofeat.operators.views import BEHAVIOR_VIEW, LOYALTY_VIEW, RFM_VIEW, VIEWS, FeatureView, resolve_feature_refs
@@ -218,9 +219,7 @@ def label_leakage_check(spark: SparkSession, data_dir: str, checked: DataFrame |
     joined = checked.alias("c").join(honest.alias("h"), keys, "left")
     leaks = F.lit(False)
     for name in ALL_FEATURES:
-        a, b = F.col(f"c.{name}").cast("double"), F.col(f"h.{name}").cast("double")
-        apart = F.abs(a - b) > 1e-9 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
-        leaks = leaks | (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))
+        leaks = leaks | values_differ(F.col(f"c.{name}"), F.col(f"h.{name}"))
     return joined.where(leaks).select(*[F.col(c) if c in keys else F.col(f"c.{c}") for c in checked.columns])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -35,7 +36,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("float64")
         else:
             out[c] = s.astype(object).where(s.notna(), None)
-            if len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, (pd.Timestamp,)):
+            if len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, date):
                 out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 
