@@ -30,9 +30,9 @@ def activity_flags(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, ancho
     ).select("customer_id", anchor.cutoff(F.col("cutoff_index")).alias("event_timestamp"), "lookback_lines", "bought")
 
 
-def training_spine(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def training_spine(cleaned: DataFrame, windows: Windows = DEFAULT_WINDOWS, anchor: GridAnchor | None = None) -> DataFrame:
     """Every active customer at every grid cutoff, labelled 1 if they buy within the horizon."""
-    flags = activity_flags(cleaned, windows)
+    flags = activity_flags(cleaned, windows, anchor)
     return flags.where(F.col("lookback_lines") > 0).select(*KEYS, F.col("bought").cast("long").alias("purchased"))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import ALL_FEATURES, DEFAULT_WINDOWS, Windows
 from chronofeat.functions.compare import values_differ
 from chronofeat.functions.time import ts_literal
 from chronofeat.operators import asof, features, labels
+from chronofeat.operators.grid import grid_anchor
 from chronofeat.operators.views import BEHAVIOR_VIEW, LOYALTY_VIEW, RFM_VIEW, VIEWS, FeatureView, resolve_feature_refs
 from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines
 from chronofeat.plans.features import BEHAVIOR_CTES
@@ -194,13 +195,21 @@ def assemble_training_set(spine: DataFrame, rfm: DataFrame, behavior: DataFrame)
 
 
 def training_set(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """The leak-free training set: labelled spine plus the nine features as of each row."""
+    """The leak-free training set: labelled spine plus the nine features as of each row.
+
+    Spine and features come from one grid and have the same customers at each cutoff, so equal keys
+    join them. Only behaviour can be missing at a cutoff (a purchase without an order number); it then
+    comes from the customer's latest earlier cutoff, by a window of at most one row a cutoff.
+    """
     cleaned = cleaned_lines(spark, data_dir)
-    both = materialize(features.all_features(cleaned, windows))
-    rfm = both.select("customer_id", "event_timestamp", *RFM_VIEW.feature_names)
-    behavior = both.where(F.col("avg_order_value").isNotNull()).select(
-        "customer_id", "event_timestamp", *BEHAVIOR_VIEW.feature_names)
-    return assemble_training_set(materialize(labels.training_spine(cleaned, windows)), rfm, behavior)
+    anchor = grid_anchor(cleaned, windows)
+    both = features.snapshot_features(features.windowed_lines(cleaned, windows, anchor),
+                                      features.customer_first_purchase(cleaned))
+    rows = labels.training_spine(cleaned, windows, anchor).join(both, features.KEYS)
+    behavior = F.when(F.col("avg_order_value").isNotNull(), F.struct(*BEHAVIOR_VIEW.feature_names))
+    so_far = Window.partitionBy("customer_id").orderBy("event_timestamp")
+    return rows.withColumn("_behavior", F.last(behavior, ignorenulls=True).over(so_far)).select(
+        *features.KEYS, "purchased", *RFM_VIEW.feature_names, *[f"_behavior.{f}" for f in BEHAVIOR_VIEW.feature_names])
 
 
 def label_leakage_check(spark: SparkSession, data_dir: str, checked: DataFrame | None = None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -36,7 +37,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("float64")
         else:
             out[c] = s.astype(object).where(s.notna(), None)
-            if len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, date):
+            if len(s) and s.map(lambda v: v is None or isinstance(v, Decimal)).all() and s.notna().any():
+                out[c] = s.astype("float64")
+            elif len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, date):
                 out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 

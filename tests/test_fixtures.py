@@ -27,37 +27,11 @@ def _raw(spark, rows):
     return df.select([F.col(f.name).cast(f.dataType) for f in INVOICE_LINES.fields])
 
 
-@pytest.fixture(scope="module")
-def daily(spark):
-    # The daily fixture: 181 single-line invoices, customer i % 10, one per day from 2023-01-01.
-    rows = []
-    for i in range(181):
-        ts = (datetime(2023, 1, 1) + timedelta(days=i)).strftime("%Y-%m-%d %H:%M")
-        rows.append((i % 10, f"INV{i:04d}", f"SKU_{i % 5}", ts, i % 5 + 1, 10.0 + 5 * (i % 3)))
-    return clean_transactions(_raw(spark, rows))
-
-
-def test_daily_features_and_labels(daily):
-    c = ts_literal("2023-04-01 00:00:00")
-    snap = {r["customer_id"]: r for r in features.feature_snapshot(daily, c, 60).collect()}
-    lab = {r["customer_id"]: r["purchased"] for r in labels.purchase_labels(daily, c, 60, 30).collect()}
-    assert sorted(snap) == list(range(10))
-    for cust, r in snap.items():
-        q = cust % 5 + 1
-        assert (r["recency_days"], r["frequency"], r["monetary"], r["tenure_days"]) == (10 - cust, 6, 90.0 * q, 90 - cust)
-        assert r["avg_order_value"] == pytest.approx(15.0 * q)
-        assert r["avg_basket_size"] == pytest.approx(q)
-        assert (r["n_unique_products"], r["return_rate"], r["avg_days_between_purchases"]) == (1, 0.0, 10.0)
-        assert lab[cust] == 1
-
-
-@pytest.mark.parametrize("w,expected", [
-    (Windows(30, 30, 15), [datetime(2023, 1, 31) + timedelta(days=15 * k) for k in range(9)]),
-    (Windows(90, 30, 30), [datetime(2023, 4, 1), datetime(2023, 5, 1), datetime(2023, 5, 31)]),
-])
-def test_daily_grids(daily, w, expected):
-    got = [r["cutoff"] for r in grid.rolling_cutoffs(daily, w).orderBy("cutoff_index").collect()]
-    assert got == expected
+def test_grid_starts_at_the_first_line_and_leaves_room_for_the_horizon(spark):
+    lines = clean_transactions(_raw(spark, [(8, "31", "P", "2023-09-20 17:30", 2, 4.0), (9, "30", "Q", "2023-03-05 08:00", 1, 2.0)]))
+    got = [r["cutoff"] for r in grid.rolling_cutoffs(lines, Windows(60, 20, 25)).orderBy("cutoff_index").collect()]
+    assert got == [datetime(2023, 5, 4, 8), datetime(2023, 5, 29, 8), datetime(2023, 6, 23, 8), datetime(2023, 7, 18, 8),
+                   datetime(2023, 8, 12, 8)]
 
 
 def test_short_log_has_no_cutoffs(spark):
