@@ -1,28 +1,27 @@
-"""Quality rules: counts within a text, and lines that many documents of a host share.
+"""Quality rules: counts within a text, and removal of lines that many documents of a host share.
 
-Lines are normalised (A-Z lower-cased, white space collapsed) and hashed. A short line that more
-than ``max_documents`` different texts of one host hold is boilerplate and counts as removed in all
-of them; a document that loses nearly all of its words this way is rejected. Copies of a text count
-as one document, and long lines are content rather than boilerplate, so that a text isn't rejected
-for having copies: those are the near-duplicate operator's work.
+Lines are normalised (A-Z lower-cased, white space collapsed) and hashed. A line that more than
+``max_documents`` different texts of one host hold is boilerplate and is removed from all of them;
+a document with too little left is rejected. Copies of a text count as one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from chronofeat.llm.store import without, written
+from chronofeat.llm.store import sendable, written
 from chronofeat.llm.words import hash_words, join_hashes, mix, sums, text_blocks, windows
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
-_MEASURED = ("doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, "
-             "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<int>")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words")
 
 
 def _first_seen(keys: np.ndarray) -> np.ndarray:
@@ -32,9 +31,29 @@ def _first_seen(keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """Counts within each text of a block, and its distinct normalised lines with their numbers of words."""
-    exact, folded = hash_words(data, offsets, fold=False), hash_words(data, offsets)
+class Lines(NamedTuple):
+    """Lines of several texts that hold words: text, place among all lines of the text, normalised hash, number of words."""
+
+    text: np.ndarray
+    place: np.ndarray
+    hashes: np.ndarray
+    n_words: np.ndarray
+
+
+def text_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
+    """The lines of each text of a block."""
+    words, lines = hash_words(data, offsets), hash_words(data, offsets, b"\n", fold=False)
+    first = np.searchsorted(words.starts, lines.starts)
+    n_words = np.searchsorted(words.starts, lines.ends) - first
+    real = n_words > 0
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(lines.ptr))[real]
+    breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
+    return Lines(text, breaks[lines.starts[real]] - breaks[offsets[text]], join_hashes(words.hashes, first[real]), n_words[real])
+
+
+def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts within each text of a block."""
+    exact = hash_words(data, offsets, fold=False)
     lines = hash_words(data, offsets, b"\n", fold=False)
     n_texts = len(offsets) - 1
     text_of_word = np.repeat(np.arange(n_texts, dtype=np.uint64), np.diff(exact.ptr))
@@ -47,9 +66,7 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.
     symbol = np.zeros(256, bool)
     symbol[np.frombuffer(SYMBOLS, np.uint8)] = True
 
-    first_word = np.searchsorted(exact.starts, lines.starts)
-    line_words = np.searchsorted(exact.starts, lines.ends) - first_word
-    real = line_words > 0
+    real = np.searchsorted(exact.starts, lines.ends) > np.searchsorted(exact.starts, lines.starts)
     line_keys = mix(lines.hashes[real] ^ mix(text_of_line[real] + np.uint64(1)))
     repeated = np.zeros(len(lines.starts), np.int64)
     repeated[real] = ~_first_seen(line_keys)
@@ -68,68 +85,100 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa.
     np.add.at(cover, at + REPEAT_WINDOW, -1)
     covered = np.cumsum(cover)[:len(text_of_word)] > 0
 
-    normal = join_hashes(folded.hashes, first_word[real])
-    owner = text_of_line[real]
-    once = _first_seen(mix(normal ^ mix(owner + np.uint64(1))))
-    line_ptr = np.searchsorted(owner[once], np.arange(n_texts + 1, dtype=np.uint64)).astype(np.int32)
-    filled = np.diff(exact.ptr) > 0
-    text_hash = np.zeros(n_texts, np.uint64)
-    text_hash[filled] = join_hashes(exact.hashes, exact.ptr[:-1][filled])
     return {
-        "text_hash": text_hash.view(np.int64),
         "n_words": np.diff(exact.ptr),
         "word_chars": sums(in_word & ((data & 0xC0) != 0x80), offsets),
         "n_symbols": sums(symbol[data], offsets),
         "n_dup_lines": sums(repeated, lines.ptr),
         "n_repeat_words": sums(covered, exact.ptr),
-        "lines": pa.ListArray.from_arrays(line_ptr, normal[once].view(np.int64)),
-        "line_words": pa.ListArray.from_arrays(line_ptr, line_words[real][once].astype(np.int32)),
     }
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct normalised lines of each text."""
     for batch in batches:
-        for first, data, offsets in text_blocks(batch.column(2)):
-            found = measure(data, offsets)
-            ids, hosts = (batch.column(k).slice(first, len(offsets) - 1) for k in (0, 1))
+        for first, data, offsets in text_blocks(batch.column(3)):
+            n, lines = len(offsets) - 1, text_lines(data, offsets)
+            once = _first_seen(mix(lines.hashes ^ mix(lines.text.astype(np.uint64) + np.uint64(1))))
+            ptr = np.searchsorted(lines.text[once], np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, hosts, *(x if isinstance(x, pa.Array) else pa.array(x) for x in found.values())],
-                ["doc_id", "host", *found])
+                [*(batch.column(k).slice(first, n) for k in range(3)),
+                 pa.ListArray.from_arrays(ptr, lines.hashes[once].view(np.int64))], ["doc_id", "host", "key", "lines"])
 
 
-def quality_rules(docs: DataFrame, max_documents: int = 20, max_line_words: int = 25, min_left: float = 0.2,
-                  min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
-    """Judge every document by counts within its text and by how common its lines are within its host.
+def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts within each text, and the text without the lines that are listed for it."""
+    for batch in batches:
+        for first, data, offsets in text_blocks(batch.column(1)):
+            n = len(offsets) - 1
+            counts = measure(data, offsets) | {"boilerplate_words": np.zeros(n, np.int64)}
+            texts, listed = batch.column(1).slice(first, n), batch.column(2).slice(first, n)
+            if listed.null_count < n:
+                lines, whole = text_lines(data, offsets), texts.to_pylist()
+                ptr = np.searchsorted(lines.text, np.arange(n + 1))
+                for k in np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                    own = slice(ptr[k], ptr[k + 1])
+                    cut = np.isin(lines.hashes[own].view(np.int64), listed[k].values.to_numpy())
+                    places = set(lines.place[own][cut].tolist())
+                    whole[k] = "\n".join(x for at, x in enumerate(whole[k].split("\n")) if at not in places)
+                    counts["boilerplate_words"][k] = lines.n_words[own][cut].sum()
+                texts = pa.array(whole, pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, n), texts, *(pa.array(counts[c], pa.int64()) for c in _COUNTS)],
+                ["row", "text", *_COUNTS])
 
-    Reads ``doc_id``, ``text`` and ``source`` (the host; null is a host of its own). Words are runs
-    without ASCII white space. ``base_failed``: fewer than ``min_words`` words, or more than
-    ``max_repeat_percent`` % of them in 8-word windows that occur twice. ``kept``: not so, and more
-    than ``min_left`` of the words lie outside boilerplate, i.e. lines of at most ``max_line_words``
-    words that more than ``max_documents`` different texts of the host hold.
 
-    Returns a row for each row of ``docs``: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, boilerplate_words. A null or empty text has no words and fails.
+def _text_key() -> Column:
+    """A name of a text within its host."""
+    return F.xxhash64(F.col("source").cast("string"), F.col("text"))
+
+
+def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+    """The boilerplate lines of each text that has any: ``key`` of host and text, and the ``lines``' hashes.
+
+    A line is boilerplate if more than ``max_documents`` different texts of the host hold it.
     """
-    rows = written(docs.select(F.col("doc_id"), F.col("source").cast("string").alias("host"), "text")
-                   .mapInArrow(_measured, _MEASURED), "measured-texts")
-    host = F.coalesce(F.xxhash64("host"), F.lit(0)).alias("host")
-    texts = rows.select(host, "text_hash", "lines", "line_words").where("n_words > 0")
-    lines = texts.select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "host", "text_hash", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    lines = lines.where(F.col("words") <= max_line_words).distinct()
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-    lost = lines.join(common.select("host", "line"), ["host", "line"]).groupBy("host", "text_hash").agg(
-        F.sum("words").alias("boilerplate_words"))
-    judged = rows.withColumn("key", host).join(
-        lost.withColumnRenamed("host", "key"), ["key", "text_hash"], "left").withColumn(
-        "boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+    texts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"),
+                                _text_key().alias("key"), F.col("text"))
+                    .mapInArrow(_lines, "doc_id long, host long, key long, lines array<long>").where("size(lines) > 0"), "text-lines")
+    lines = texts.select("host", "key", F.explode("lines").alias("line"))
+    common = sendable(lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(
+        F.col("n") > max_documents).select("host", "line"), "common-lines")
+    return lines.join(common, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("lines"))
+
+
+def _judged(docs: DataFrame, max_documents: int = 20, min_left: float = 0.2,
+            min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+    """``row`` (all columns but the text), the text without boilerplate, counts and verdicts; see ``quality_rules``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    cuts = sendable(boilerplate(docs, max_documents), "boilerplate")
+    listed = docs.select(row.alias("row"), "text", _text_key().alias("key")).join(cuts, "key", "left").select("row", "text", "lines")
+    schema = StructType([listed.schema["row"], StructField("text", StringType()), *(StructField(c, LongType()) for c in _COUNTS)])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"),
-                         (~failed & (left > min_left * F.col("n_words"))).alias("kept"), "boilerplate_words")
+    return listed.mapInArrow(_cleaned, schema).withColumn("base_failed", failed).withColumn(
+        "kept", ~failed & (left >= min_words) & (left > min_left * F.col("n_words")))
+
+
+def quality_rules(docs: DataFrame, **options) -> DataFrame:
+    """Remove the lines that a host's documents share, and judge every document by its counts and by what is left.
+
+    Reads ``doc_id``, ``text`` and ``source`` (the host; null is a host of its own). Words are runs
+    without ASCII white space. Boilerplate are lines that more than ``max_documents`` (20)
+    different texts of the host hold.
+    ``base_failed``: fewer than ``min_words`` (20) words, or more than ``max_repeat_percent`` (30) % of
+    them in 8-word windows that occur twice. ``kept``: not so, and without boilerplate at least
+    ``min_words`` words and more than ``min_left`` (0.2) of all words are left.
+
+    Returns a row for each row of ``docs``: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept, boilerplate_words, and the text without boilerplate. The counts
+    are those of the whole text. A null or empty text has no words and fails.
+    """
+    return _judged(docs.select("doc_id", "text", "source"), **options).select(
+        "row.doc_id", *_COUNTS[:-1], "base_failed", "kept", "boilerplate_words", "text")
 
 
 def passing_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that ``quality_rules`` keeps; of rows with one id, all or none."""
-    return without(docs, quality_rules(docs, **options).where("not kept"))
+    """The rows of ``docs`` that ``quality_rules`` keeps, their texts without boilerplate."""
+    return _judged(docs, **options).where("kept").select(
+        [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

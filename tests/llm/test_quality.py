@@ -42,6 +42,18 @@ def test_boilerplate_and_copies(spark):
     assert all(found[100 + i].kept for i in range(60))
 
 
+def test_shared_lines_are_removed(spark):
+    # Made-up texts: a licence paragraph of 40 words, written differently, between lines of each text's own.
+    licence = " ".join(f"Clause{k}" for k in range(40))
+    own = [[" ".join(f"{part}{i}x{k}" for k in range(30)) for part in "ab"] for i in range(30)]
+    rows = [(i, f"{a}\n\n{licence if i % 2 else licence.upper() + '  '}\n{b}\n{licence}", "a") for i, (a, b) in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality_rules(docs, max_repeat_percent=100).collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"{a}\n\n{b}" for i, (a, b) in enumerate(own)}
+    assert all(r.kept and r.n_words == 140 and r.boilerplate_words == 80 for r in found)
+    assert {r.text for r in passing_quality(docs, max_repeat_percent=100).collect()} == {r.text for r in found}
+
+
 def test_passing_rows_and_empty_table(docs, no_docs):
     kept = passing_quality(docs)
     assert kept.columns == docs.columns
