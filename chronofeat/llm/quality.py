@@ -1,8 +1,9 @@
 """Quality rules: counts within a text, and removal of lines that many documents of a host share.
 
-Lines are normalised (A-Z lower-cased, white space collapsed) and hashed. A line that more than
-``max_documents`` different texts of one host hold is boilerplate and is removed from all of them;
-a document with too little left is rejected. Copies of a text count as one document.
+Lines are normalised (A-Z lower-cased, white space collapsed) and hashed. A line that more than a
+given share of a host's documents hold is boilerplate and is removed from all of them; a document
+with too little left is rejected. Near copies of a text count as one document, so that a text
+neither loses its lines nor is rejected for having copies: those are the near-duplicate operator's work.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from chronofeat.llm.near_duplicates import near_duplicates
 from chronofeat.llm.store import sendable, written
 from chronofeat.llm.words import hash_words, join_hashes, mix, sums, text_blocks, windows
 
@@ -133,25 +135,31 @@ def _text_key() -> Column:
     return F.xxhash64(F.col("source").cast("string"), F.col("text"))
 
 
-def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+def boilerplate(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """The boilerplate lines of each text that has any: ``key`` of host and text, and the ``lines``' hashes.
 
-    A line is boilerplate if more than ``max_documents`` different texts of the host hold it.
+    A line is boilerplate if at least ``min_documents`` documents of the host hold it, and more than
+    ``max_share`` of them. Near-duplicate groups, and rows with one id, count as one document.
     """
-    texts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"),
-                                _text_key().alias("key"), F.col("text"))
-                    .mapInArrow(_lines, "doc_id long, host long, key long, lines array<long>").where("size(lines) > 0"), "text-lines")
-    lines = texts.select("host", "key", F.explode("lines").alias("line"))
-    common = sendable(lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(
-        F.col("n") > max_documents).select("host", "line"), "common-lines")
-    return lines.join(common, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("lines"))
-
-
-def _judged(docs: DataFrame, max_documents: int = 20, min_left: float = 0.2,
+    rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"),
+                               _text_key().alias("key"), F.col("text"))
+                   .mapInArrow(_lines, "doc_id long, host long, key long, lines array<long>").where("size(lines) > 0"), "text-lines")
+    groups = near_duplicates(docs).groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("component_id").alias("document"))
+    texts = written(rows.withColumn("id", F.coalesce("doc_id", "key")).join(groups, "id", "left").select(
+        "host", "key", F.coalesce("document", "id").alias("document"), "lines"), "grouped-lines")
+    lines = texts.select("host", "document", F.explode("lines").alias("line")).distinct()
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    sizes = texts.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    common = sendable(often.join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("host", "line"), "common-lines")
+    return texts.select("host", "key", F.explode("lines").alias("line")).join(common, ["host", "line"]).groupBy("key").agg(
+        F.collect_set("line").alias("lines"))
+
+
+def _judged(docs: DataFrame, max_share: float = 0.04, min_documents: int = 5, min_left: float = 0.2,
             min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """``row`` (all columns but the text), the text without boilerplate, counts and verdicts; see ``quality_rules``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    cuts = sendable(boilerplate(docs, max_documents), "boilerplate")
+    cuts = sendable(boilerplate(docs, max_share, min_documents), "boilerplate")
     listed = docs.select(row.alias("row"), "text", _text_key().alias("key")).join(cuts, "key", "left").select("row", "text", "lines")
     schema = StructType([listed.schema["row"], StructField("text", StringType()), *(StructField(c, LongType()) for c in _COUNTS)])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -164,8 +172,8 @@ def quality_rules(docs: DataFrame, **options) -> DataFrame:
     """Remove the lines that a host's documents share, and judge every document by its counts and by what is left.
 
     Reads ``doc_id``, ``text`` and ``source`` (the host; null is a host of its own). Words are runs
-    without ASCII white space. Boilerplate are lines that more than ``max_documents`` (20)
-    different texts of the host hold.
+    without ASCII white space. Boilerplate are lines that more than ``max_share`` (0.04) of the host's
+    documents hold, and at least ``min_documents`` (5); near copies count as one document.
     ``base_failed``: fewer than ``min_words`` (20) words, or more than ``max_repeat_percent`` (30) % of
     them in 8-word windows that occur twice. ``kept``: not so, and without boilerplate at least
     ``min_words`` words and more than ``min_left`` (0.2) of all words are left.

@@ -54,6 +54,16 @@ def test_shared_lines_are_removed(spark):
     assert {r.text for r in passing_quality(docs, max_repeat_percent=100).collect()} == {r.text for r in found}
 
 
+def test_near_copies_and_large_hosts(spark):
+    # Made-up texts: 40 near copies of one text of short lines, and a short line that 30 of 1,000 documents hold.
+    lines = [" ".join(f"good{k}x{j}" for j in range(8)) for k in range(20)]
+    rows = [(i, "\n".join([*lines, f"copy {i}"]), "a") for i in range(40)]
+    rows += [(100 + i, " ".join(f"w{i}x{k}" for k in range(25)) + ("\nSee below." if i < 30 else ""), "a") for i in range(1000)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept for r in found)
+    assert {r.doc_id: r.text for r in found} == {i: text for i, text, _ in rows}
+
+
 def test_passing_rows_and_empty_table(docs, no_docs):
     kept = passing_quality(docs)
     assert kept.columns == docs.columns
