@@ -23,7 +23,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SILENT_TAGS = frozenset("head title script style noscript template textarea select button iframe object svg math audio video canvas".split())
+SILENT_TAGS = frozenset("head title script style noscript noframes template textarea select button iframe object svg math audio video canvas".split())
+# Tags that may stand in a head; any other one ends it, and so does text, as </head> may be left out.
+HEAD_TAGS = frozenset("head title base basefont bgsound link meta script style noscript template noframes html".split())
 # Tags that end an open element of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HINTS = {
@@ -75,8 +77,13 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
-            if tag == self.silent[-1] and tag not in VOID_TAGS:
+        if self.silent == ["head"] and tag not in HEAD_TAGS:
+            self.silent.pop()
+        if self.silent == ["head"]:
+            if tag in SILENT_TAGS and tag != "head":
+                self.silent.append(tag)
+        elif self.silent:
+            if tag == self.silent[-1]:
                 self.silent.append(tag)
         elif tag in SILENT_TAGS:
             self.silent.append(tag)
@@ -114,6 +121,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent.pop()
         if not self.silent:
             self.parts.append(data)
             if self.in_link:

@@ -88,6 +88,13 @@ def test_page_texts(spark, tagger):
     assert main_text.extract_main_text(rows.limit(0), tagger).count() == 0
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "</head>", "<body class=x><div>", "<head><body>"])
+def test_head_without_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style><script>var x = '<p>';</script>{start}<p>One.<p>Two."
+    assert [b.text for b in main_text.leaf_blocks(page)] == ["One.", "Two."]
+    assert [b.text for b in main_text.leaf_blocks("<head><title>t</title>\nOne.<p>Two.")] == ["One.", "Two."]
+
+
 def test_toxicity_of_held_out_texts(spark, no_docs):
     # Made-up texts; those labelled toxic hold inflected forms of two made-up insults.
     draw = random.Random(2)
