@@ -112,6 +112,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     number = text.rlike("[0-9]{2}|[0-9].[0-9]")
-    spans = [_scored(kind, text, F.when(text.rlike("@") if kind == "email" else number, find(text)))
-             for kind, find in _FINDERS.items()]
+    likely = {"email": text.rlike("@"), "phone": text.rlike(r"\+[0-9]")}
+    spans = [_scored(kind, text, F.when(likely.get(kind, number), find(text))) for kind, find in _FINDERS.items()]
     return docs.select("doc_id", F.concat(*spans).alias("found"))

@@ -16,7 +16,7 @@ from tests.llm.conftest import words
 PERSONAL = [
     "a@b.c@d.e a@b..c a@.b x@y.z_d@e.f .a@b.c.", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4 1.2.3",
     "4111 1111 1111 1111 4111-1111-1111-1111  4111  1111 1111 1111 4111111111111111-", "12 - 4111 1111 1111 1111 2",
-    "+1 (415) 555-2671. +33..1 +4 ", "é😀 a@b.co 😀 1.1.1.1", "5 " * 6000, None, "", "x" * 9000 + "@b" + ".c" * 9000,
+    "+1 (415) 555-2671. +33..1 +4 ", "+1 - 2 - 3 - 4 - 5 - 6 - 7 - 8", "é😀 a@b.co 😀 1.1.1.1", "5 " * 6000, None, "", "x" * 9000 + "@b" + ".c" * 9000,
 ]
 
 
