@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronofeat.llm import (decontamination, main_text, mixing, near_duplicates, personal_data, quality, token_counts,
+from chronofeat.llm import (decontamination, main_text, mixing, near_duplicates, personal_data, quality, secrets, token_counts,
                             token_files, toxicity)
 from chronofeat.session import new_run_dir
 
@@ -87,3 +87,21 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
     """Tokens of every document and of each of its paragraphs."""
     docs = _table(spark, data_dir, "documents")
     return token_counts.part_token_counts(docs, token_counts.paragraphs(F.col("text")), _tokenizer(tokenizers, BYTE_RANKS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and places of secrets in every document.
+
+    ``spans`` lists kind:start:end of all spans; ``base_sha256`` is the digest of that list without
+    the tokens that only look random.
+    """
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    base = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(F.filter("found", lambda x: x["kind"].isin(*base))), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.transform("found", lambda x: x["p_value"]).alias("p_values"))
