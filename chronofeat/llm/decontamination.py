@@ -179,4 +179,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_matched: int = 13, p
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose document overlaps no benchmark item; rows without an id stay."""
-    return without(docs, contaminated(docs, benchmark, **options))
+    return without(docs, lambda: contaminated(docs, benchmark, **options))

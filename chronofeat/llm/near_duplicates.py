@@ -249,5 +249,5 @@ def deduplicated(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = written(repeated, "repeated-ids")
     if not repeated.isEmpty():
-        docs = without(docs, repeated).unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return without(docs, near_duplicates(docs, size, percent).where("doc_id <> component_id"))
+        docs = without(docs, lambda: repeated).unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return without(docs, lambda: near_duplicates(docs, size, percent).where("doc_id <> component_id"))

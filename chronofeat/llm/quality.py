@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chronofeat.llm.near_duplicates import near_duplicates
-from chronofeat.llm.store import sendable, written
+from chronofeat.llm.store import sendable, settled, small, written
 from chronofeat.llm.words import hash_words, join_hashes, mix, sums, text_blocks, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -144,7 +144,8 @@ def boilerplate(docs: DataFrame, max_share: float, min_documents: int) -> DataFr
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("source").cast("string")).alias("host"),
                                _text_key().alias("key"), F.col("text"))
                    .mapInArrow(_lines, "doc_id long, host long, key long, lines array<long>").where("size(lines) > 0"), "text-lines")
-    groups = near_duplicates(docs).groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.min("component_id").alias("document"))
+    groups = settled(lambda: near_duplicates(docs).groupBy(F.col("doc_id").cast("long").alias("id")).agg(
+        F.min("component_id").alias("document")), "groups")
     texts = written(rows.withColumn("id", F.coalesce("doc_id", "key")).join(groups, "id", "left").select(
         "host", "key", F.coalesce("document", "id").alias("document"), "lines"), "grouped-lines")
     lines = texts.select("host", "document", F.explode("lines").alias("line")).distinct()
@@ -159,7 +160,7 @@ def _judged(docs: DataFrame, max_share: float = 0.04, min_documents: int = 5, mi
             min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """``row`` (all columns but the text), the text without boilerplate, counts and verdicts; see ``quality_rules``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    cuts = sendable(boilerplate(docs, max_share, min_documents), "boilerplate")
+    cuts = small(settled(lambda: boilerplate(docs, max_share, min_documents), "boilerplate"))
     listed = docs.select(row.alias("row"), "text", _text_key().alias("key")).join(cuts, "key", "left").select("row", "text", "lines")
     schema = StructType([listed.schema["row"], StructField("text", StringType()), *(StructField(c, LongType()) for c in _COUNTS)])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from chronofeat.llm.queries import secret_spans
 from chronofeat.llm.secrets import KINDS, find_secrets
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -48,3 +50,14 @@ def test_random_tokens(spark):
     assert sum(k < len(keys) for k in hits) > 0.9 * len(keys)
     assert sum(k >= len(keys) for k in hits) < 0.01 * len(plain)
     assert all(r.found[0].start == 4 for r in hits.values())
+
+
+def test_listed_spans(spark, tmp_path):
+    # Made-up credentials in made-up texts.
+    texts = [(1, "my password: hunter2x and " + "0a1b2c3d" * 3), (2, None), (3, "token=abc AKIA" + "Q7" * 8)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in secret_spans(spark, str(tmp_path)).collect()}
+    listed = {1: "assign:3:21,hex:26:50", 2: "", 3: "access:10:30"}
+    assert {k: tuple(r)[1:4] for k, r in rows.items()} == {1: (1, 0, 1), 2: (0, 0, 0), 3: (0, 1, 0)}
+    assert {k: r.spans for k, r in rows.items()} == listed
+    assert {k: r.base_sha256 for k, r in rows.items()} == {k: hashlib.sha256(v.encode()).hexdigest() for k, v in listed.items()}
