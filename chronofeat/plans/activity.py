@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
-from chronofeat.operators import rolling
+from chronofeat.operators import rolling, visits
 from chronofeat.plans.common import BASE_CTES, CLEAN_SQL, cleaned_lines, grid_sql
 from chronofeat.sources.tables import read_named
 
@@ -80,3 +80,26 @@ SELECT customer_id, cutoff AS event_timestamp,
        sum(weight)::DOUBLE AS decayed_events, coalesce(sum(amount * weight), 0)::DOUBLE AS decayed_amount
 FROM w GROUP BY 1, 2
 """
+
+
+def customer_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Every visit of a customer to site and apps: start, end, length, number of events and outcome."""
+    return visits.customer_visits(read_named(spark, data_dir, "interactions"), gap_minutes)
+
+
+CUSTOMER_VISITS_SQL = """
+WITH once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts) AS delivery FROM interactions)
+  WHERE delivery = 1 AND customer_id IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM once),
+numbered AS (
+  SELECT *, lower(trim(event_type)) AS kind,
+         sum(new) OVER (PARTITION BY customer_id ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS visit FROM flagged)
+SELECT customer_id, min(event_ts) AS visit_start, max(event_ts) AS visit_end,
+       date_diff('microsecond', min(event_ts), max(event_ts)) / 1e6 AS duration_seconds, count(*) AS n_events,
+       CASE WHEN count(*) FILTER (WHERE kind = 'checkout') > 0 THEN 'checkout'
+            WHEN count(*) FILTER (WHERE kind = 'add_to_basket') > 0 THEN 'basket' ELSE 'browse' END AS outcome
+FROM numbered GROUP BY customer_id, visit
+"""

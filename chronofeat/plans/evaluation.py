@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chronofeat.operators import metrics
+from chronofeat.functions.time import add_days, ts_literal
+from chronofeat.operators import calibration, metrics
 from chronofeat.sources.tables import read_named
 
 VERSION = ["model_version"]
@@ -190,3 +192,16 @@ SELECT model_version, decile, n_rows, buyers, buyers / n_rows AS purchase_rate,
        CASE WHEN all_buyers > 0 THEN reached / all_buyers END AS buyers_reached
 FROM totals
 """
+
+
+def auc_intervals(spark: SparkSession, data_dir: str, level: float = 0.95, resamples: int = 2000) -> DataFrame:
+    """Exact ROC AUC per model version with a confidence interval from resampled rows."""
+    return calibration.auc_intervals(_scores(spark, data_dir), "model_version", level, resamples)
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str, since: str = "2022-01-01 00:00:00", horizon_days: int = 30) -> DataFrame:
+    """Scores from ``since`` on, with purchase probabilities learned from outcomes that were known by then."""
+    scored, start = _scores(spark, data_dir), ts_literal(since)
+    known = scored.where(add_days(F.col("event_timestamp"), horizon_days) <= start)
+    curves = calibration.fit_calibration(known, "model_version")
+    return calibration.calibrated(scored.where(F.col("event_timestamp") >= start), curves, "model_version")

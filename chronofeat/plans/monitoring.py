@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
-from chronofeat.operators import features, labels, restatements, serving
+from chronofeat.operators import drift, features, labels, restatements, serving
 from chronofeat.operators.cleaning import revenue_by_class
 from chronofeat.operators.grid import grid_anchor
 from chronofeat.operators.views import BEHAVIOR_VIEW, LOYALTY_VIEW, RFM_VIEW
+from chronofeat.plans import storage
 from chronofeat.plans.common import cleaned_lines
 from chronofeat.plans.labels import SPINE_CTES
 from chronofeat.plans.retrieval import LOYALTY_DEDUP_SQL, REQUEST_COLUMNS, loyalty_view_rows
-from chronofeat.session import materialize
+from chronofeat.session import materialize, new_run_dir
 from chronofeat.sources.tables import read_named
 
 
@@ -118,3 +119,20 @@ SELECT month, line_class, count(*) AS n_lines, count(*) - count(price) AS n_unpr
        coalesce(sum(quantity::DECIMAL(18, 0) * price), 0)::DECIMAL(38, 4) AS amount
 FROM priced GROUP BY month, line_class
 """
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Approximately how many customers stay, leave and join between any two grid cutoffs."""
+    return drift.audience_overlap(materialize(drift.audience_sketches(cleaned_lines(spark, data_dir), windows)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, root: str | None = None, sketches: str | None = None) -> DataFrame:
+    """How far each feature's distribution moved between any two stored cutoffs.
+
+    ``root`` holds the feature tables and is filled by a backfill if not given. Value sketches are kept in the folder ``sketches``:
+    only cutoffs that it lacks are read from the feature tables.
+    """
+    if root is None:
+        root = new_run_dir(spark, "feature-store")
+        storage.backfill(cleaned_lines(spark, data_dir), root)
+    return drift.feature_drift(storage.refresh_value_sketches(spark, root, sketches or f"{root}/value_sketches"))

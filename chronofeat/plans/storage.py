@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
 from chronofeat.functions.time import MICROS_PER_DAY, add_micros, ts_literal
-from chronofeat.operators import features, grid
+from chronofeat.operators import block_sums, drift, features, grid
 from chronofeat.operators.online import LatestValuesTable
 from chronofeat.operators.views import BEHAVIOR_VIEW, RFM_VIEW
-from chronofeat.plans.common import cleaned_lines
+from chronofeat.plans.activity import ROLLING_AGGREGATES_SQL
+from chronofeat.plans.common import BASE_CTES, cleaned_lines
 from chronofeat.session import materialize, new_run_dir
 from chronofeat.sources import store
 from chronofeat.sources.tables import LOYALTY_SNAPSHOTS, read_named
@@ -198,6 +199,46 @@ def incremental_backfill(spark: SparkSession, data_dir: str, root: str | None =
     return read_committed_features(spark, root)
 
 
+def refresh_value_sketches(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Add the value sketches of stored cutoffs that the table at ``path`` lacks, and return the table.
+
+    Only the partitions of those cutoffs' dates are read.
+    """
+    known = store.read_if_there(spark, path, drift.SKETCHES)
+    dates = [r[0] for r in known.select(F.to_date("event_timestamp")).distinct().collect()]  # one a cutoff
+    rows = [store.read_partitioned(spark, table_paths(root)[view.name], view.declared_schema()) for view in (RFM_VIEW, BEHAVIOR_VIEW)]
+    new = rows[0].unionByName(rows[1], allowMissingColumns=True).where(
+        ~F.col(store.SNAPSHOT_DATE).isin(dates) & F.col("customer_id").isNotNull())
+    drift.value_sketches(new).write.mode("append").parquet(path)
+    return spark.read.schema(drift.SKETCHES).parquet(path)
+
+
+def refresh_rolling_aggregates(spark: SparkSession, data_dir: str, since: str = "2022-10-01 00:00:00", path: str | None = None,
+                               windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Add the lines received from ``since`` on to stored block sums, and return the rolling aggregates that they touch.
+
+    Without a store, a fresh one is first filled with the lines received before.
+    """
+    cleaned, received = cleaned_lines(spark, data_dir), F.col("received_ts") < ts_literal(since)
+    anchor = grid.grid_anchor(cleaned, windows)
+    if path is None:
+        path = new_run_dir(spark, "block-sums")
+        block_sums.apply_delivery(cleaned.where(received), anchor, path, "before")
+    delivery = cleaned.where(~received)
+    block_sums.apply_delivery(delivery, anchor, path, f"since {since}".replace(":", "-"))
+    touched = materialize(block_sums.touched_rows(delivery, anchor))
+    n_cutoffs = grid.rolling_cutoffs(cleaned, windows, anchor=anchor).count()
+    return block_sums.rolling_from_blocks(block_sums.read_blocks(spark, path), anchor, n_cutoffs, only=touched)
+
+
+REFRESH_ROLLING_AGGREGATES_SQL = f"""
+WITH {BASE_CTES}
+SELECT r.* FROM ({ROLLING_AGGREGATES_SQL}) r SEMI JOIN (
+  SELECT customer_id, cutoff FROM lookback WHERE NOT is_cancellation AND received_ts >= TIMESTAMP '2022-10-01') d
+ON r.customer_id = d.customer_id AND r.event_timestamp = d.cutoff
+"""
+
+
 def refresh_online_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge each customer's newest loyalty row into the keyed latest-values table and return it."""
     table = LatestValuesTable(spark, path or new_run_dir(spark, "online-loyalty"), LOYALTY_SNAPSHOTS)

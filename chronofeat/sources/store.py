@@ -72,16 +72,21 @@ def emptied_dates(spark: SparkSession, view: FeatureView, path: str, start: str,
 COMMIT_SCHEMA = T.StructType([T.StructField("event_timestamp", T.TimestampNTZType())])
 
 
-def committed_cutoffs(spark: SparkSession, log_path: str) -> DataFrame:
-    """Cutoffs recorded as completely stored (empty before the first commit)."""
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table, or no rows if its folder doesn't exist yet."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(log_path).distinct()
-    except Exception as err:  # the log folder does not exist yet
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], COMMIT_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def committed_cutoffs(spark: SparkSession, log_path: str) -> DataFrame:
+    """Cutoffs recorded as completely stored (empty before the first commit)."""
+    return read_if_there(spark, log_path, COMMIT_SCHEMA).distinct()
+
+
 def record_commit(spark: SparkSession, log_path: str, *cutoffs) -> None:
     """Append cutoffs to the commit log; the append is one atomic file commit."""
     spark.createDataFrame([(c,) for c in cutoffs], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)

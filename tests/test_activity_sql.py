@@ -11,6 +11,7 @@ CASES = [
     ("rolling_aggregates", activity.rolling_aggregates, activity.ROLLING_AGGREGATES_SQL),
     ("product_rolling_aggregates", activity.product_rolling_aggregates, activity.PRODUCT_ROLLING_AGGREGATES_SQL),
     ("interaction_rolling_counts", activity.interaction_rolling_counts, activity.INTERACTION_ROLLING_COUNTS_SQL),
+    ("customer_visits", activity.customer_visits, activity.CUSTOMER_VISITS_SQL),
     ("decayed_activity", activity.decayed_activity, activity.DECAYED_ACTIVITY_SQL),
 ]
 
