@@ -26,6 +26,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 SILENT_TAGS = frozenset("head title script style noscript noframes template textarea select button iframe object svg math audio video canvas".split())
 # Tags that may stand in a head; any other one ends it, and so does text, as </head> may be left out.
 HEAD_TAGS = frozenset("head title base basefont bgsound link meta script style noscript template noframes html".split())
+# Silent elements that can't hold text blocks, and tags that end one that was left open.
+UNCLOSED_TAGS = frozenset("select button svg math canvas".split())
+ENDING_TAGS = frozenset("article aside blockquote footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
 # Tags that end an open element of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HINTS = {
@@ -82,7 +85,10 @@ class _Blocks(HTMLParser):
         if self.silent == ["head"]:
             if tag in SILENT_TAGS and tag != "head":
                 self.silent.append(tag)
-        elif self.silent:
+            return
+        if tag in ENDING_TAGS and self.silent and self.silent[-1] in UNCLOSED_TAGS:
+            self.silent.clear()
+        if self.silent:
             if tag == self.silent[-1]:
                 self.silent.append(tag)
         elif tag in SILENT_TAGS:

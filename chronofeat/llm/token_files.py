@@ -27,7 +27,7 @@ from chronofeat.llm.encoding import word_encoder
 from chronofeat.llm.words import text_blocks
 
 SHARD_IDS = 1 << 20
-ROUNDS, RULES_PER_ROUND, MIN_COUNT = 4, 4000, 32
+RULES_PER_ROUND, MIN_COUNT = 4200, 32
 _BINS = 20
 
 
@@ -47,9 +47,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> Grammar:
     symbols, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[ends - 1] = True
     pairs, lengths, first = np.zeros((0, 2), np.int64), np.zeros(0, np.int64), top
-    for _ in range(ROUNDS):
-        if len(symbols) < 2 or room <= 0:
-            break
+    while len(symbols) > 1 and room > 0:
         codes = symbols[:-1] << 32 | symbols[1:]
         codes[last[:-1]] = -1
         # Pairs in a bin with few entries can't be frequent; the others are counted exactly.

@@ -114,3 +114,9 @@ def test_toxicity_of_held_out_texts(spark, no_docs):
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in held_out) > 0.97 * len(held_out)
     assert toxicity.score_toxicity(no_docs, known.limit(0)).count() == 0
     assert docs.where(toxicity.fold(F.col("doc_id")) == 2).count() > 250
+
+
+@pytest.mark.parametrize("open_tag", ["<svg><path>", "<button>Menu", "<select><option>One", "<svg><svg>"])
+def test_unclosed_silent_elements(open_tag):
+    assert [b.text for b in main_text.leaf_blocks(f"<p>One.{open_tag}</div><p>Two.<p>Three.")] == ["One.", "Two.", "Three."]
+    assert [b.text for b in main_text.leaf_blocks("<p>One.<button><div>Menu</div></button><svg><text>x</text></svg> More.")] == ["One. More."]
