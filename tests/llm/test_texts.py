@@ -120,3 +120,23 @@ def test_toxicity_of_held_out_texts(spark, no_docs):
 def test_unclosed_silent_elements(open_tag):
     assert [b.text for b in main_text.leaf_blocks(f"<p>One.{open_tag}</div><p>Two.<p>Three.")] == ["One.", "Two.", "Three."]
     assert [b.text for b in main_text.leaf_blocks("<p>One.<button><div>Menu</div></button><svg><text>x</text></svg> More.")] == ["One. More."]
+
+
+def test_rare_insults_and_large_tables(spark):
+    # Made-up texts: one made-up insult in many toxic ones, another in only 12 of 6,000 texts.
+    draw = random.Random(3)
+    rows, labels = [], []
+    for i in range(6000):
+        text, toxic = words(draw, 30), i % 10 == 0
+        for _ in range(3 * toxic):
+            text.insert(draw.randrange(len(text)), "grumflat" if i % 500 == 0 else "zorkling")
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows + [(None, "no id"), (9001, None)], "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(docs, known).collect()}
+    assert all(found[i].predicted for i in range(0, 6000, 500))
+    assert sum(found[i].predicted != (i % 10 == 0) for i in range(6000)) < 60
+    joined = {r.doc_id: r for r in toxicity.score_toxicity(docs, known, max_sent=0).collect()}
+    assert set(joined) == set(found)
+    assert all(abs(joined[i].score - r.score) < 1e-9 for i, r in found.items())
