@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import DECISION_THRESHOLD
-from chronofeat.functions.ranking import prefix_sums, unit_buckets
+from chronofeat.functions.ranking import log_odds_buckets, prefix_sums
 
 LABEL = "purchased"
 SCORE = "purchase_probability"
@@ -110,7 +110,7 @@ def log_loss(scored: DataFrame, group: list[str], eps: float = CLIP) -> DataFram
     return counted(scored).groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"))
 
 
-def roc_auc(scored: DataFrame, group: list[str], buckets: int = 65536) -> DataFrame:
+def roc_auc(scored: DataFrame, group: list[str]) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
 
     Computed as ``sum(pos_at_score * (neg_below + neg_at_score / 2)) / (P * N)``
@@ -121,7 +121,7 @@ def roc_auc(scored: DataFrame, group: list[str], buckets: int = 65536) -> DataFr
     sums = prefix_sums(
         rows, group, SCORE,
         {"pos": (F.col(LABEL) == 1).cast("long"), "neg": (F.col(LABEL) == 0).cast("long")},
-        unit_buckets(buckets),
+        log_odds_buckets(),
     )
     agg = sums.groupBy(*group).agg(
         F.sum("pos_eq").alias("n_pos"),
@@ -165,7 +165,7 @@ def purchase_lift(scored: DataFrame, group: list[str], parts: int = 10) -> DataF
     A row's decile comes from the exact number of greater scores, so equal scores share one.
     """
     rows = scored.where(F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
-    sums = prefix_sums(rows, group, SCORE, {"n": F.lit(1), "buy": (F.col(LABEL) == 1).cast("long")}, unit_buckets())
+    sums = prefix_sums(rows, group, SCORE, {"n": F.lit(1), "buy": (F.col(LABEL) == 1).cast("long")}, log_odds_buckets())
     above = F.col("n_total") - F.col("n_below") - F.col("n_eq")
     deciles = sums.groupBy(*group, (F.floor(parts * above / F.col("n_total")) + 1).cast("int").alias("decile")).agg(
         F.sum("n_eq").alias("n_rows"), F.sum("buy_eq").alias("buyers"),

@@ -98,27 +98,33 @@ def sink_partitioned(spark: SparkSession, data_dir: str, path: str | None = None
 
 
 def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows: Windows = DEFAULT_WINDOWS,
-                  origin: str | None = None, last_cutoff: datetime | None = None) -> None:
+                  origin: str | None = None, last_cutoff: datetime | None = None, customers: DataFrame | None = None) -> None:
     """Recompute the stored snapshots of the grid cutoffs dated within ``[start, end]`` only.
 
     The grid still spans the whole log. Only lines that can reach those
     cutoffs are read (a filter pushed to the scan), and dynamic partition
     overwrite replaces just those dates, with nothing where no rows are left;
     running it again changes nothing. ``last_cutoff`` extends the grid to a
-    cutoff whose label horizon isn't over yet.
+    cutoff whose label horizon isn't over yet. With ``customers`` (customer_id)
+    only their rows are computed anew; the stored rows of all others are kept.
     """
     anchor = grid.grid_anchor(cleaned, windows, origin=origin)
     if last_cutoff is not None:
         anchor = anchor.until(last_cutoff)
     lo = ts_literal(f"{start} 00:00:00")
     hi = add_micros(ts_literal(f"{end} 00:00:00"), MICROS_PER_DAY)
-    reach = cleaned.where((F.col("invoice_ts") >= add_micros(lo, -windows.window_days * MICROS_PER_DAY))
-                          & (F.col("invoice_ts") < hi))
+    paths, spark = table_paths(root), cleaned.sparkSession
+    lines = cleaned if customers is None else cleaned.join(customers, "customer_id", "left_semi")
+    reach = lines.where((F.col("invoice_ts") >= add_micros(lo, -windows.window_days * MICROS_PER_DAY))
+                        & (F.col("invoice_ts") < hi))
     in_range = (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi)
     wl = features.Windowed(grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).where(in_range),
                            anchor.cutoff)
-    rfm, behavior = split_features(materialize(features.snapshot_features(wl, features.customer_first_purchase(cleaned))))
-    paths, spark = table_paths(root), cleaned.sparkSession
+    rfm, behavior = split_features(materialize(features.snapshot_features(wl, features.customer_first_purchase(lines))))
+    if customers is not None:
+        # Written aside first, as a table can't be read while its dates are replaced.
+        kept = [materialize(rows.where(in_range).join(customers, "customer_id", "left_anti")) for rows in read_feature_tables(spark, root)]
+        rfm, behavior = rfm.unionByName(kept[0]), behavior.unionByName(kept[1])
     write_feature_tables(rfm.unionByName(store.emptied_dates(spark, RFM_VIEW, paths[RFM_TABLE], start, end)),
                          behavior.unionByName(store.emptied_dates(spark, BEHAVIOR_VIEW, paths[BEHAVIOR_TABLE], start, end)),
                          root, dynamic=True)
@@ -155,8 +161,7 @@ def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows
     for cutoff in cutoffs:
         c = ts_literal(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f"))
         wl = features.windowed_lines_at(cleaned, c, windows.window_days)
-        write_feature_tables(features.rfm_from_windowed(wl, first), features.behavior_from_windowed(wl), root,
-                             dynamic=True)
+        write_feature_tables(*split_features(materialize(features.snapshot_features(wl, first))), root, dynamic=True)
         store.record_commit(spark, paths["commits"], cutoff)
     return len(cutoffs)
 

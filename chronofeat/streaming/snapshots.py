@@ -5,8 +5,11 @@ partition per batch id, so a replayed batch replaces itself). The stream's
 progress is the greatest invoice time landed; a grid cutoff ``C`` is due
 once that time passes ``C`` by the lateness allowance. Each due cutoff not
 yet in the commit log is computed from the landed lines and stored, cutoff
-by cutoff, exactly as the resumable backfill stores it. Stored cutoffs that
-a batch's late lines lie before are computed again in one job.
+by cutoff, exactly as the resumable backfill stores it. Where a batch's late
+lines lie before stored cutoffs, the rows of their customers are computed
+again in one job; those of other customers stay. A batch that is replayed
+after a stop computes the rows of all customers again, as the stop may have
+left a date without its rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chronofeat.config import DEFAULT_WINDOWS, Windows
 from chronofeat.operators.cleaning import clean_transactions
 from chronofeat.plans import storage
+from chronofeat.session import materialize
 from chronofeat.sources import store
 from chronofeat.sources.tables import INVOICE_LINES
 
@@ -46,6 +50,8 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, root: str, chec
     t0 = datetime.fromisoformat(origin)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        landed_before = store.read_if_there(spark, progress, "until timestamp_ntz, batch_id long")
+        replayed = not landed_before.where(F.col("batch_id") == batch_id).isEmpty()
         (clean_transactions(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landed))
         # Progress: the greatest invoice time of each landed batch, one tiny row per batch.
@@ -55,12 +61,14 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, root: str, chec
         until = spark.read.parquet(progress).agg(F.max("until")).collect()[0][0]
         cleaned = spark.read.parquet(landed).drop("batch_id")
         done = {r[0] for r in store.committed_cutoffs(spark, storage.table_paths(root)["commits"]).collect()}
-        earliest = spark.read.parquet(f"{landed}/batch_id={batch_id}").agg(F.min("invoice_ts")).first()[0]
+        arrived = spark.read.parquet(f"{landed}/batch_id={batch_id}")
+        earliest = arrived.agg(F.min("invoice_ts")).first()[0]
         # A late line changes the windows that hold it, and a first purchase all later tenures.
         touched = [c for c in done if earliest is not None and c > earliest]
         if touched:
+            late = arrived.where(F.col("invoice_ts") < F.lit(max(touched)).cast("timestamp_ntz")).select("customer_id").distinct()
             storage.refresh_range(cleaned, root, min(touched).date().isoformat(), max(touched).date().isoformat(), windows,
-                                  origin=origin, last_cutoff=max(touched))
+                                  origin=origin, last_cutoff=max(touched), customers=None if replayed else materialize(late))
         todo = [c for c in due_cutoffs(t0, until, windows, timedelta(days=lateness_days)) if c not in done]
         if todo:
             storage.store_cutoffs(cleaned, root, todo, windows)

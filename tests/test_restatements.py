@@ -31,6 +31,21 @@ def test_withdrawn_lines_leave_no_rows(spark, small):
     assert_frames_equal(got.toPandas(), want.where(in_range).select(*storage.FEATURE_COLUMNS).toPandas())
 
 
+def test_only_customers_of_late_lines_are_computed_anew(spark, sf001):
+    cleaned, root = cleaned_lines(spark, sf001), new_run_dir(spark, "test-late")
+    origin = cleaned.agg(F.min("invoice_ts")).first()[0].isoformat(sep=" ")
+    late = (F.col("customer_id") % 3 == 0) & F.col("invoice_ts").between("2022-02-01", "2022-03-01")
+    storage.backfill(cleaned.where(~late), root, origin=origin)
+    customers = cleaned.where(late).select("customer_id").distinct()
+    assert customers.count() > 1
+    # Lines of other customers are withheld, so their rows can only be those stored before.
+    theirs = cleaned.join(customers, "customer_id", "left_semi")
+    last = storage.read_features(spark, root).agg(F.max("event_timestamp")).first()[0]
+    storage.refresh_range(theirs, root, "2022-02-01", "2022-12-31", origin=origin, last_cutoff=last, customers=customers)
+    want = features.all_features(cleaned).select(*storage.FEATURE_COLUMNS)
+    assert_frames_equal(storage.read_features(spark, root).toPandas(), want.toPandas())
+
+
 def test_stopped_backfill_leaves_nothing_committed(spark, small, monkeypatch):
     cleaned, root = cleaned_lines(spark, small), new_run_dir(spark, "test-stopped")
     storage.backfill(cleaned, root)
