@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.llm.components import connected_components
@@ -28,7 +28,8 @@ from chronofeat.llm.store import sendable, without, written
 from chronofeat.llm.words import hash_words, mix, text_blocks, windows
 
 CHUNKS, CHUNK_LENGTH = 12, 4
-BLOCK, ANCHORS = 1024, 64
+# Texts compared at once, in texts of up to SHINGLES shingles; longer ones count as several.
+BLOCK, ANCHORS, SHINGLES = 1024, 64, 4096
 _MINIMA = CHUNKS * CHUNK_LENGTH
 _SEEDS = mix(np.arange(1, 2 * _MINIMA + 1, dtype=np.uint64))
 _XOR = (_SEEDS[:_MINIMA] >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -148,17 +149,22 @@ def _confirmed(docs: DataFrame, cells: DataFrame, size: int, percent: int) -> Da
     return written(texts.groupBy("cell").applyInArrow(run, "a long, b long"), "links")
 
 
+def _load() -> Column:
+    """Size of a group of sets: their number, or more if they are long."""
+    return F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / SHINGLES))
+
+
 def _ranges(members: DataFrame) -> DataFrame:
-    """Members with the number ``n`` of their group; large clusters are cut by set size into new groups.
+    """Members with the size ``n`` of their group; large clusters are cut by set size into new groups.
 
     Sizes fall into classes that grow by the factor of linked sets. Links lie within a class or between
     neighbouring ones, so each pair of neighbouring classes is a group, and so is a class without neighbours.
     """
-    counts = members.groupBy("root").agg(F.count("*").alias("n"))
+    counts = members.groupBy("root").agg(_load().alias("n"))
     members = members.join(counts, "root")
-    small = members.where(F.col("n") <= BLOCK).select("set_id", "doc_id", F.col("root").alias("group"), "n")
-    large = members.where(F.col("n") > BLOCK).select("set_id", "doc_id", "root", "class")
-    classes = large.groupBy("root", "class").agg(F.count("*").alias("n"))
+    small = members.where(F.col("n") <= BLOCK).select("set_id", "doc_id", "n_shingles", F.col("root").alias("group"), "n")
+    large = members.where(F.col("n") > BLOCK).select("set_id", "doc_id", "n_shingles", "root", "class")
+    classes = large.groupBy("root", "class").agg(_load().alias("n"))
     order = Window.partitionBy("root").orderBy("class")  # a cluster has few classes
     classes = classes.select("root", "class", "n", F.lead("class").over(order).alias("up"), F.lead("n").over(order).alias("up_n"),
                              F.lag("class").over(order).alias("down"))
@@ -167,7 +173,7 @@ def _ranges(members: DataFrame) -> DataFrame:
         "root", F.col("class").alias("low"), F.when(F.col("paired"), F.col("n") + F.col("up_n")).otherwise(F.col("n")).alias("n"),
         F.explode(F.when(F.col("paired"), F.array("class", "up")).otherwise(F.array("class"))).alias("class"))
     return small.union(large.join(groups, ["root", "class"]).select(
-        "set_id", "doc_id", F.xxhash64("root", "low").alias("group"), "n"))
+        "set_id", "doc_id", "n_shingles", F.xxhash64("root", "low").alias("group"), "n"))
 
 
 def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -191,7 +197,7 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
     parts = connected_components(links)
     large = large.join(parts.select(F.col("id").alias("set_id"), F.col("root").alias("part")), "set_id", "left").withColumn(
         "part", F.coalesce("part", "set_id"))
-    tally = large.groupBy("group", "part").agg(F.count("*").alias("held"))
+    tally = large.groupBy("group", "part").agg(_load().alias("held"))
     main = tally.groupBy("group").agg(F.max_by("part", F.struct("held", "part")).alias("main"),
                                       (F.sum("held") - F.max("held")).alias("rest")).where("rest > 0")
     large = written(large.join(main, "group").withColumn("rests", F.ceil(F.col("rest") / BLOCK).cast("int")), "large-clusters")

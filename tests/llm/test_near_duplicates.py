@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -28,15 +29,30 @@ def brute_force(texts: dict[int, str | None], size: int) -> set[tuple[int, int,
     return {(i, len(sets[i]), find(i)) for i in sets}
 
 
-@pytest.mark.parametrize(("size", "block"), [(4, 1024), (5, 3)])
-def test_groups_equal_brute_force(docs, texts, monkeypatch, size, block):
+@pytest.mark.parametrize(("size", "block", "shingles"), [(4, 1024, 4096), (5, 3, 4096), (5, 3, 20)])
+def test_groups_equal_brute_force(docs, texts, monkeypatch, size, block, shingles):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "SHINGLES", shingles)
     monkeypatch.setattr(near_duplicates, "ANCHORS", min(near_duplicates.ANCHORS, block))
     found = [tuple(r) for r in near_duplicates.near_duplicates(docs, size).collect()]
     assert len(found) == len(texts)
     assert set(found) == brute_force(texts, size)
 
 
+def test_one_large_group_of_near_copies_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 4)
+    # Made-up copies of one text with up to five words replaced, so that many pairs lie near the limit.
+    draw = random.Random(11)
+    base = [f"word{k}" for k in range(70)]
+    texts = {i: " ".join(f"new{i}-{k}" if k in gone else w for k, w in enumerate(base))
+             for i in range(400) for gone in [set(draw.sample(range(70), draw.randint(0, 5)))]}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    expected = brute_force(texts, 5)
+    assert 1 < len({root for _, _, root in expected}) < len(texts)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_one_document_of_a_group_stays(docs, texts):
     kept = near_duplicates.deduplicated(docs)
     assert kept.columns == docs.columns
