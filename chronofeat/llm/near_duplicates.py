@@ -8,8 +8,8 @@ minima on average and shares no key with a probability of about 1e-9.
 
 Documents that share keys form clusters, and links are confirmed on full shingle sets within
 clusters. A large cluster is first cut into overlapping ranges of set sizes, as linked sets differ by a
-fifth at most, then dealt out in blocks that share some anchor documents; afterwards only documents
-outside the largest component are compared with all blocks.
+fifth at most, then dealt out in blocks that share some anchor documents. Afterwards only documents
+outside the largest component need more comparisons, and only with those that hold one of their rarest shingles.
 Copies of a set count once throughout, so groups of copies cost one document.
 """
 
@@ -176,6 +176,35 @@ def _ranges(members: DataFrame) -> DataFrame:
         "set_id", "doc_id", "n_shingles", F.xxhash64("root", "low").alias("group"), "n"))
 
 
+def _near_outsiders(docs: DataFrame, large: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``large`` that may take part in a link between an outsider and another part of its group.
+
+    A set linked with an outsider lacks at most 100 - ``percent`` % of the outsider's shingles. So it holds one of
+    any larger selection of them; taking the rarest of the group leaves out what only shares common passages.
+    ``large``: set_id, doc_id, n_shingles, group, part (joined so far) and outside.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in shingle_sets(batch.column(1), size):
+                full = [s for s in block if len(s)]
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in full])]).astype(np.int32)
+                values = np.concatenate([*full, np.zeros(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(full)), pa.ListArray.from_arrays(ends, values)],
+                                                 ["set_id", "shingles"])
+
+    texts = docs.select("doc_id", "text").join(sendable(large.select("doc_id").distinct(), "large-ids"), "doc_id", "left_semi")
+    held = texts.mapInArrow(run, "set_id long, shingles array<long>").join(sendable(large, "large-sets"), "set_id").select(
+        "set_id", "group", "part", "outside", "n_shingles", F.explode("shingles").alias("shingle"))
+    asked = written(held.where("outside").select("set_id", "group", "n_shingles", "shingle").distinct(), "outsiders")
+    counts = held.join(sendable(asked.select("group", "shingle").distinct(), "asked"), ["group", "shingle"]).groupBy("group", "shingle").agg(
+        F.count("*").alias("n"), (F.min("part") < F.max("part")).alias("shared"))
+    order = Window.partitionBy("group", "set_id").orderBy("n", "shingle")  # the shingles of one document
+    rarest = asked.join(counts, ["group", "shingle"]).withColumn("place", F.row_number().over(order)).where(
+        f"place <= {100 - percent} * n_shingles div 100 + 1 and shared")
+    near = held.join(sendable(rarest.select("group", "shingle").distinct(), "rarest"), ["group", "shingle"]).select("set_id", "group").distinct()
+    return written(large.join(near, ["set_id", "group"], "left_semi"), "near-outsiders")
+
+
 def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """All confirmed links, as far as they join anything, between the sets of each cluster.
 
@@ -198,16 +227,22 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
     large = large.join(parts.select(F.col("id").alias("set_id"), F.col("root").alias("part")), "set_id", "left").withColumn(
         "part", F.coalesce("part", "set_id"))
     tally = large.groupBy("group", "part").agg(_load().alias("held"))
-    main = tally.groupBy("group").agg(F.max_by("part", F.struct("held", "part")).alias("main"),
-                                      (F.sum("held") - F.max("held")).alias("rest")).where("rest > 0")
-    large = written(large.join(main, "group").withColumn("rests", F.ceil(F.col("rest") / BLOCK).cast("int")), "large-clusters")
+    main = tally.groupBy("group").agg(F.max_by("part", F.struct("held", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    large = written(large.join(main, "group").withColumn("outside", F.col("part") != F.col("main")).select(
+        "set_id", "doc_id", "n_shingles", "group", "part", "outside"), "large-clusters")
     if large.isEmpty():
         return links
-    # Each block of the group meets each block of those outside its main component.
-    any_block = large.select("set_id", "doc_id", "group", deal.alias("block"),
-                             F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("rest"), F.lit(False).alias("first"))
+    near = _near_outsiders(docs, large, size, percent)
+    counts = near.groupBy("group").agg(
+        F.ceil(_load() / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.count_if("outside"), F.sum(F.when(F.col("outside"), F.col("n_shingles"))) / SHINGLES) / BLOCK)
+        .cast("int").alias("rests"))
+    near = near.join(counts, "group")
+    # Each block of the documents left meets each block of the outsiders among them.
+    any_block = near.select("set_id", "doc_id", "group", deal.alias("block"),
+                            F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("rest"), F.lit(False).alias("first"))
     own = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("rests")).cast("int")
-    rest_block = large.where("part <> main").select(
+    rest_block = near.where("outside").select(
         "set_id", "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own.alias("rest"),
         F.lit(True).alias("first"))
     cells = any_block.union(rest_block).groupBy(
