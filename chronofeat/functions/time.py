@@ -2,8 +2,8 @@
 
 Durations are whole elapsed 24-hour periods (``elapsed_days``) or exact
 microseconds (``elapsed_micros``); calendar midnights are never counted.
-The session time zone is expected to be UTC, so wall-clock and elapsed time
-agree.
+Sessions are best run in UTC. Elsewhere ``micros_between`` stays exact, while the other two
+read a wall-clock time that clocks skip as an hour later.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ def elapsed_micros(start: Column, end: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` by plain arithmetic on epoch microseconds.
+    """Exact microseconds from ``start`` to ``end``, cheaper per row than ``elapsed_micros`` in a UTC session.
 
-    Cheaper per row than ``elapsed_micros``; equal to it under a UTC session.
+    A UTC session subtracts epoch microseconds. In other time zones those jump where clocks
+    change, so the difference is taken as an interval. The optimizer keeps one of the two.
     """
-    return F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    epoch = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    interval = ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.when(F.current_timezone() == "UTC", epoch).otherwise(interval)
 
 
 def add_micros(ts: Column, micros) -> Column:
