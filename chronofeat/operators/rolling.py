@@ -2,16 +2,18 @@
 
 Lines are assigned once to the cutoffs of the widest window; each narrower
 window is a condition inside the same aggregation (``ts >= C - w``), so all
-windows cost one shuffle. Distinct counts per window (buyers, sessions) use
-a first aggregation to one row per distinct member holding its latest time
-in the widest window: the member is in window ``w`` when that time is
-``>= C - w``. Both levels aggregate partially before they shuffle, so a
-product or customer with a large share of rows is spread over many tasks.
+windows cost one shuffle. A distinct member (buyer, session) is in window
+``w`` when its latest time before the cutoff is ``>= C - w``. Sessions are
+first aggregated to one row each with that time. Buyers are many per product
+and cutoff, so instead each purchase learns, before it is copied to cutoffs,
+when the same buyer's next one replaces it. Aggregation starts before the
+shuffle, so a product or customer with a large share of rows is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
@@ -54,16 +56,19 @@ def product_rolling_aggregates(cleaned: DataFrame, windows: Windows = DEFAULT_WI
     anchor = grid_anchor(cleaned, windows)
     lines = purchases(cleaned).where(F.col("stock_code").isNotNull()).select(
         "stock_code", "customer_id", "invoice_ts", "quantity", "revenue")
+    # A buyer counts by their newest purchase before the cutoff, so by the one whose successor comes at or after it.
+    in_order = Window.partitionBy("stock_code", "customer_id").orderBy("invoice_ts")
+    lines = lines.withColumn("_replaced_from", F.lead(anchor.next_index(F.col("invoice_ts"))).over(in_order))
     a = assign_cutoffs(lines, anchor, lookback_days=max(spans))
-    per_buyer = a.groupBy("stock_code", "cutoff_index", "customer_id").agg(
-        F.max("_u").alias("_last_u"),
-        *[F.sum(F.when(_in_window(anchor, "_u", w), F.col("quantity"))).alias(f"_q{w}") for w in spans],
-        *[F.sum(F.when(_in_window(anchor, "_u", w), F.col("revenue"))).alias(f"_r{w}") for w in spans],
-    )
-    return _stamp(anchor, per_buyer.groupBy("stock_code", "cutoff_index").agg(
-        *[F.coalesce(F.sum(f"_q{w}"), F.lit(0)).cast("long").alias(f"units_{w}d") for w in spans],
-        *[F.coalesce(F.sum(f"_r{w}"), F.lit(0.0)).alias(f"revenue_{w}d") for w in spans],
-        *[F.count_if(_in_window(anchor, "_last_u", w)).alias(f"buyers_{w}d") for w in spans],
+    newest = F.col("_replaced_from").isNull() | (F.col("_replaced_from") > F.col("cutoff_index"))
+
+    def inside(w: int) -> Column:
+        return _in_window(anchor, "_u", w)
+
+    return _stamp(anchor, a.groupBy("stock_code", "cutoff_index").agg(
+        *[F.coalesce(F.sum(F.when(inside(w), F.col("quantity"))), F.lit(0)).cast("long").alias(f"units_{w}d") for w in spans],
+        *[F.coalesce(F.sum(F.when(inside(w), F.col("revenue"))), F.lit(0.0)).alias(f"revenue_{w}d") for w in spans],
+        *[F.count_if(newest & inside(w)).alias(f"buyers_{w}d") for w in spans],
     ), "stock_code")
 
 

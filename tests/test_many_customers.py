@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
 from chronofeat.config import Windows
-from chronofeat.operators import features
+from chronofeat.operators import features, rolling
 from chronofeat.operators.cleaning import clean_transactions
 from chronofeat.sources.tables import INVOICE_LINES
 from tests.frames import assert_frames_equal
@@ -35,3 +36,15 @@ def test_features_of_close_cutoffs_equal_those_of_the_plain_grid(cleaned, window
 def test_features_of_close_cutoffs_are_copied_to_them_last(cleaned):
     plan = _plan(features.rfm_features_dense(cleaned, Windows(90, 30, 1)))
     assert plan.index("Generate explode(sequence") < plan.index("Exchange")
+
+
+def test_buyers_are_not_shuffled_for_each_cutoff(cleaned):
+    plan = _plan(rolling.product_rolling_aggregates(cleaned))
+    assert not re.search(r"hashpartitioning\([^)]*cutoff_index[^)]*customer_id", plan)
+
+
+def test_buyers_count_once_in_each_window(cleaned):
+    got = {r["event_timestamp"]: r for r in rolling.product_rolling_aggregates(cleaned).collect()}
+    row = got[datetime(2021, 5, 1, 10)]
+    assert (row["units_7d"], row["units_30d"], row["units_90d"]) == (2, 8, 12)
+    assert (row["buyers_7d"], row["buyers_30d"], row["buyers_90d"]) == (1, 2, 3)
