@@ -158,6 +158,7 @@ def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows
     spark = cleaned.sparkSession
     paths = table_paths(root)
     first = first_purchase if first_purchase is not None else materialize(features.customer_first_purchase(cleaned))
+    first = first.hint("merge")  # a broadcast would pass all customers through the driver again for each cutoff
     for cutoff in cutoffs:
         c = ts_literal(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f"))
         wl = features.windowed_lines_at(cleaned, c, windows.window_days)

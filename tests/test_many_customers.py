@@ -10,6 +10,8 @@ import pytest
 from chronofeat.config import Windows
 from chronofeat.operators import features, rolling
 from chronofeat.operators.cleaning import clean_transactions
+from chronofeat.plans import storage
+from chronofeat.session import new_run_dir
 from chronofeat.sources.tables import INVOICE_LINES
 from tests.frames import assert_frames_equal
 
@@ -48,3 +50,10 @@ def test_buyers_count_once_in_each_window(cleaned):
     row = got[datetime(2021, 5, 1, 10)]
     assert (row["units_7d"], row["units_30d"], row["units_90d"]) == (2, 8, 12)
     assert (row["buyers_7d"], row["buyers_30d"], row["buyers_90d"]) == (1, 2, 3)
+
+
+def test_stored_cutoffs_broadcast_no_customers(spark, cleaned, monkeypatch):
+    plans = []
+    monkeypatch.setattr(storage, "materialize", lambda df: (plans.append(_plan(df)), df)[1])
+    storage.store_cutoffs(cleaned, new_run_dir(spark, "test-cutoff"), [datetime(2021, 5, 1, 10)])
+    assert plans and not any("BroadcastExchange" in p for p in plans)
