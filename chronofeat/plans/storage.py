@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronofeat.config import DEFAULT_WINDOWS, Windows
@@ -97,6 +97,16 @@ def sink_partitioned(spark: SparkSession, data_dir: str, path: str | None = None
     return store.read_partitioned(spark, path, RFM_VIEW.declared_schema())
 
 
+def features_between(lines: DataFrame, anchor: grid.GridAnchor, lo: Column, hi: Column) -> tuple[DataFrame, DataFrame]:
+    """RFM and behaviour rows of the grid cutoffs in ``[lo, hi)``, from one pass over the lines that can reach them."""
+    reach = lines.where((F.col("invoice_ts") >= add_micros(lo, -anchor.windows.window_days * MICROS_PER_DAY))
+                        & (F.col("invoice_ts") < hi))
+    in_range = (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi)
+    wl = features.Windowed(grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).where(in_range),
+                           anchor.cutoff)
+    return split_features(materialize(features.snapshot_features(wl, features.customer_first_purchase(lines))))
+
+
 def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows: Windows = DEFAULT_WINDOWS,
                   origin: str | None = None, last_cutoff: datetime | None = None, customers: DataFrame | None = None) -> None:
     """Recompute the stored snapshots of the grid cutoffs dated within ``[start, end]`` only.
@@ -115,12 +125,8 @@ def refresh_range(cleaned: DataFrame, root: str, start: str, end: str, windows:
     hi = add_micros(ts_literal(f"{end} 00:00:00"), MICROS_PER_DAY)
     paths, spark = table_paths(root), cleaned.sparkSession
     lines = cleaned if customers is None else cleaned.join(customers, "customer_id", "left_semi")
-    reach = lines.where((F.col("invoice_ts") >= add_micros(lo, -windows.window_days * MICROS_PER_DAY))
-                        & (F.col("invoice_ts") < hi))
     in_range = (F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi)
-    wl = features.Windowed(grid.assign_cutoffs(reach.select(*features.LINE_COLUMNS), anchor).where(in_range),
-                           anchor.cutoff)
-    rfm, behavior = split_features(materialize(features.snapshot_features(wl, features.customer_first_purchase(lines))))
+    rfm, behavior = features_between(lines, anchor, lo, hi)
     if customers is not None:
         # Written aside first, as a table can't be read while its dates are replaced.
         kept = [materialize(rows.where(in_range).join(customers, "customer_id", "left_anti")) for rows in read_feature_tables(spark, root)]
@@ -167,6 +173,18 @@ def store_cutoffs(cleaned: DataFrame, root: str, cutoffs: list, windows: Windows
     return len(cutoffs)
 
 
+def store_neighbouring_cutoffs(cleaned: DataFrame, root: str, cutoffs: list[datetime], origin: datetime,
+                               windows: Windows = DEFAULT_WINDOWS) -> None:
+    """Store the feature rows of grid cutoffs that follow each other, computed together, and record them in the commit log.
+
+    The cutoffs are recorded after their rows are written, so all are written again after a stop in between.
+    """
+    anchor = grid.GridAnchor(ts_literal(origin.isoformat(sep=" ")), F.lit(0), windows).until(max(cutoffs))
+    lo, last = (ts_literal(c.isoformat(sep=" ")) for c in (min(cutoffs), max(cutoffs)))
+    write_feature_tables(*features_between(cleaned, anchor, lo, add_micros(last, 1)), root, dynamic=True)
+    store.record_commit(cleaned.sparkSession, table_paths(root)["commits"], *cutoffs)
+
+
 def extend_snapshots(cleaned: DataFrame, root: str, windows: Windows = DEFAULT_WINDOWS,
                      max_cutoffs: int | None = None, origin: str | None = None) -> int:
     """Store grid cutoffs one at a time until all are stored; return how many were stored now.

@@ -3,9 +3,9 @@
 Every micro-batch appends its cleaned lines to the landed-lines table (one
 partition per batch id, so a replayed batch replaces itself). The stream's
 progress is the greatest invoice time landed; a grid cutoff ``C`` is due
-once that time passes ``C`` by the lateness allowance. Each due cutoff not
-yet in the commit log is computed from the landed lines and stored, cutoff
-by cutoff, exactly as the resumable backfill stores it. Where a batch's late
+once that time passes ``C`` by the lateness allowance. The due cutoffs not
+yet in the commit log are computed from the landed lines in one job, stored,
+and then recorded in the log. Where a batch's late
 lines lie before stored cutoffs, the rows of their customers are computed
 again in one job; those of other customers stay. A batch that is replayed
 after a stop computes the rows of all customers again, as the stop may have
@@ -71,7 +71,7 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, root: str, chec
                                   origin=origin, last_cutoff=max(touched), customers=None if replayed else materialize(late))
         todo = [c for c in due_cutoffs(t0, until, windows, timedelta(days=lateness_days)) if c not in done]
         if todo:
-            storage.store_cutoffs(cleaned, root, todo, windows)
+            storage.store_neighbouring_cutoffs(cleaned, root, todo, t0, windows)
 
     reader = spark.readStream.schema(INVOICE_LINES)
     if files_per_batch:

@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from chronofeat.config import Windows
 from chronofeat.operators.cleaning import clean_transactions
 from chronofeat.operators.online import LatestValuesTable, merge_latest
+from chronofeat.plans import storage
 from chronofeat.session import new_run_dir
 from chronofeat.sources.tables import INVOICE_LINES, LOYALTY_SNAPSHOTS
-from chronofeat.streaming import ingest, online, windows
+from chronofeat.streaming import ingest, online, snapshots, windows
 from tests.frames import assert_frames_equal
 
 
@@ -62,6 +64,22 @@ def test_revenue_windows_equal_batch_when_nothing_is_late(spark):
     assert_frames_equal(got.toPandas(), expected.toPandas())
 
 
+def test_snapshots_due_together_are_stored_together(spark):
+    run = new_run_dir(spark, "test-snapshots")
+    parts, grid = [_lines(spark, 0, 24 * 30), _lines(spark, 30, 24 * 15)], Windows(window_days=10, horizon_days=2, step_days=10)
+    for name, part in zip("ab", parts):
+        _land(part, f"{run}/landing", name)
+        snapshots.start_snapshot_stream(spark, f"{run}/landing/*", f"{run}/store", f"{run}/ckpt", "2021-01-04 01:00:00", grid,
+                                        lateness_days=2).awaitTermination()
+    # One file of the commit log a batch, not one a cutoff.
+    assert len(spark.read.parquet(f"{run}/store/_commits").inputFiles()) == 2
+    got = snapshots.read_snapshots(spark, f"{run}/store")
+    assert got.select("event_timestamp").distinct().count() == 4
+    cleaned = clean_transactions(parts[0].unionByName(parts[1]))
+    storage.extend_snapshots(cleaned, f"{run}/batch", grid)
+    assert_frames_equal(got.toPandas(), storage.read_committed_features(spark, f"{run}/batch").toPandas())
+
+
 def test_online_refresh_equals_one_batch_merge(spark):
     run = new_run_dir(spark, "test-online-stream")
     landing = f"{run}/landing"
