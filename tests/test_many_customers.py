@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from chronofeat.config import Windows
-from chronofeat.operators import features, rolling
+from chronofeat.operators import features, labels, rolling
 from chronofeat.operators.cleaning import clean_transactions
 from chronofeat.plans import storage
 from chronofeat.session import new_run_dir
@@ -40,6 +40,19 @@ def test_features_of_close_cutoffs_are_copied_to_them_last(cleaned):
     assert plan.index("Generate explode(sequence") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("windows", [Windows(90, 30, 30), Windows(30, 10, 7), Windows(10, 10, 15)])
+def test_features_of_reduced_lines_equal_those_of_copied_lines(cleaned, windows):
+    reduced, first = features.windowed_lines(cleaned, windows), features.customer_first_purchase(cleaned)
+    copied = features.Windowed(reduced.lines, reduced.stamp)
+    assert_frames_equal(features.snapshot_features(reduced, first).toPandas(), features.snapshot_features(copied, first).toPandas())
+
+
+@pytest.mark.parametrize("job", [features.behavior_features, labels.training_spine])
+def test_lines_are_reduced_before_they_are_copied_to_cutoffs(cleaned, job):
+    copies = _plan(job(cleaned)).split("Generate explode(sequence")[1:]
+    assert copies and all("Exchange" in below.split("Scan")[0] for below in copies)
+
+
 def test_buyers_are_not_shuffled_for_each_cutoff(cleaned):
     plan = _plan(rolling.product_rolling_aggregates(cleaned))
     assert not re.search(r"hashpartitioning\([^)]*cutoff_index[^)]*customer_id", plan)

@@ -10,8 +10,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from chronofeat.config import ALL_FEATURES
-from chronofeat.operators import importance, model
+from chronofeat.operators import features, importance, model
 from chronofeat.plans import training
+from chronofeat.session import new_run_dir
+from tests.frames import assert_frames_equal
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,16 @@ def test_jobs_score_as_the_fitted_classifier(spark, data_root, estimator, prepar
     assert [r["importance"] for r in listed] == pytest.approx(fitted.stages[-1].featureImportances.toArray().tolist())
 
 
+def test_scoring_run_computes_the_features_once(spark, data_root, estimator, prepared, monkeypatch):
+    runs, compute = [], features.snapshot_features
+    monkeypatch.setattr(features, "snapshot_features", lambda *args: (runs.append(args), compute(*args))[1])
+    root = new_run_dir(spark, "test-scoring-run")
+    monkeypatch.setattr(training, "new_run_dir", lambda *args: root)
+    training.batch_score(spark, f"{data_root}/sf0.001", estimator=estimator)
+    assert len(runs) == 1
+    assert_frames_equal(training.prepared_split(spark, f"{data_root}/sf0.001", root=root).toPandas(), prepared[0].toPandas())
+
+
 def test_loss_after_the_last_round_is_the_log_loss(spark, data_root, estimator, prepared):
     rows, fitted = prepared
     curve = training.loss_curve(spark, f"{data_root}/sf0.001", estimator=estimator).orderBy("round").collect()
